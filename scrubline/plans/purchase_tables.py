@@ -25,8 +25,11 @@ PURCHASES_SCHEMA = (
     "purchase_amount decimal(12,2), purchase_date date"
 )
 PURCHASE_ROWS_SCHEMA = PURCHASES_SCHEMA + ", load_id bigint, line_no int"
-# Rows a maintenance run deletes: older customers with large purchases.
-BIG_SPENDER = (F.col("age") > 50) & (F.col("purchase_amount") > Decimal("700.00"))
+
+
+def big_spender():
+    """Rows a maintenance run deletes: customers over 50 with purchases over 700.00."""
+    return (F.col("age") > 50) & (F.col("purchase_amount") > Decimal("700.00"))
 
 
 def _purchases_table(spark: SparkSession, job: str, schema: str = PURCHASE_ROWS_SCHEMA) -> Table:
@@ -64,7 +67,7 @@ def purchase_gender_code_update(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_delete_where(spark: SparkSession, folder: str) -> DataFrame:
     """DELETE purchases of customers over 50 with amounts over 700.00; unknown conditions stay."""
     table = _loaded(spark, folder, "purchase_delete_where")
-    table.delete(BIG_SPENDER)
+    table.delete(big_spender())
     return table.read()
 
 
@@ -101,7 +104,7 @@ def maintain(table: Table) -> Table:
     """
     latest = dedup.keep_latest(table.read(), ["customer_id"], "purchase_date", [F.col(c) for c in FILE_ORDER])
     table.replace(cleaning.fill_missing(latest, FILLS))
-    return table.delete(BIG_SPENDER)
+    return table.delete(big_spender())
 
 
 def purchase_table_maintenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# A null marker that cannot occur in text, so empty fields read back as ''.
-_NO_NULL_MARKER = "\u0000"
+
+# Marks an unquoted empty field while reading, so it alone becomes null and a
+# quoted empty field stays ''. The marker cannot occur in text.
+_UNQUOTED_EMPTY = "\u0000"
 
 
 def read_csv_text(spark: SparkSession, paths: str | Sequence[str], header: bool = True) -> DataFrame:
     """Every field as text; an empty field is '' (not null). Quotes are RFC 4180 (doubled)."""
-    return spark.read.csv(
-        paths, header=header, escape='"', multiLine=True, nullValue=_NO_NULL_MARKER, inferSchema=False
-    )
+    return spark.read.csv(paths, header=header, escape='"', multiLine=True, inferSchema=False).na.fill("")
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -47,6 +47,7 @@ def read_csv_typed(
         header=header,
         escape='"',
         mode="FAILFAST" if fail_fast else "PERMISSIVE",
+        nullValue=_UNQUOTED_EMPTY,
         emptyValue="",
     )
 

@@ -76,9 +76,9 @@ class Table:
         then is the previous version, written by this object, dropped.
         """
         previous = self.current if self.version else None
-        self.version += 1
-        target = self.current
+        target = self._version_name(self.version + 1)
         df.write.format("parquet").saveAsTable(target)
+        self.version += 1
         self._owned.append(target)
         self._point_view_at(target)
         if previous in self._owned:

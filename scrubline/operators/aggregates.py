@@ -57,6 +57,40 @@ def mean_by_declared_groups(
     )
 
 
+def totals_two_ways(
+    df: DataFrame, first: Column, second: Column, value: str, declared_second: Sequence[str] = ()
+) -> DataFrame:
+    """Sums and counts of ``value`` per ``first`` key and per ``second`` key, in one pass.
+
+    The heavy work is a single aggregation by (first, second); grouping sets
+    over its few rows then give both per-key results. Output columns: ``by``
+    (1 for rows per ``first``, 2 for rows per ``second``), ``a`` (the
+    ``first`` key), ``b`` (the ``second`` key), ``s`` (sum, null when all
+    values are null) and ``n`` (count of non-null values). Keys listed in
+    ``declared_second`` always get a row, with n = 0 when they have no rows;
+    nulls of a key are a group of their own.
+    """
+    fine = df.groupBy(first.alias("a"), second.alias("b")).agg(
+        F.sum(value).alias("s"), F.count(value).alias("n")
+    )
+    both = fine.groupingSets([["a"], ["b"]], "a", "b").agg(
+        F.sum("s").alias("s"), F.sum("n").alias("n"), F.grouping_id().alias("gid")
+    )
+    both = both.select(F.when(F.col("gid") == 1, 1).otherwise(2).alias("by"), "a", "b", "s", "n")
+    if declared_second:
+        spark = df.sparkSession
+        declared = spark.createDataFrame([(g,) for g in declared_second], "label string")
+        joined = both.join(declared, (both["by"] == 2) & (both["b"] == declared["label"]), "full_outer")
+        both = joined.select(
+            F.coalesce("by", F.lit(2)).alias("by"),
+            "a",
+            F.coalesce("b", "label").alias("b"),
+            "s",
+            F.coalesce("n", F.lit(0)).alias("n"),
+        )
+    return both
+
+
 def count_missing(df: DataFrame, columns: Sequence[str] | None = None, total_label: str = "*total*") -> DataFrame:
     """Null cells per column, plus one row holding the total; '' is not missing.
 

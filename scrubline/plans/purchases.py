@@ -101,8 +101,14 @@ def with_name_parts(df: DataFrame, mode: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _report(name: str, bucket, value) -> list:
-    return [F.lit(name).alias("report"), bucket.cast("string").alias("bucket"), value.cast("double").alias("value")]
+def _report_rows(pair: DataFrame, total, mean) -> DataFrame:
+    """(report, bucket, value) rows from :func:`aggregates.totals_two_ways` output."""
+    per_gender = F.col("by") == 1
+    return pair.select(
+        F.when(per_gender, F.lit("total_by_gender")).otherwise(F.lit("avg_by_age_group")).alias("report"),
+        F.when(per_gender, F.col("a").cast("string")).otherwise(F.col("b")).alias("bucket"),
+        F.when(per_gender, total).otherwise(mean).alias("value"),
+    )
 
 
 def staged_report(cleaned: DataFrame) -> DataFrame:
@@ -111,63 +117,43 @@ def staged_report(cleaned: DataFrame) -> DataFrame:
     One aggregation by (gender_binary, age_group) does the heavy work; both
     reports are folds of its at most ten rows.
     """
-    fine = cleaned.groupBy("gender_binary", recode.age_group_ranges("age").alias("age_group")).agg(
-        F.sum("purchase_amount").alias("s"), F.count("purchase_amount").alias("n"), F.count(F.lit(1)).alias("rows")
-    )
-    totals = fine.groupBy("gender_binary").agg(F.sum("s").alias("s")).select(
-        *_report("total_by_gender", F.col("gender_binary"), F.col("s"))
+    pair = aggregates.totals_two_ways(
+        cleaned, F.col("gender_binary"), recode.age_group_ranges("age"), "purchase_amount"
     )
-    means = fine.groupBy("age_group").agg(aggregates.exact_mean(F.sum("s"), F.sum("n")).alias("m")).select(
-        *_report("avg_by_age_group", F.col("age_group"), F.col("m"))
-    )
-    return totals.unionByName(means)
+    return _report_rows(pair, F.col("s").cast("double"), aggregates.exact_mean("s", "n"))
 
 
 def first_seen_report(rows: DataFrame) -> DataFrame:
     """Totals per recoded gender (null is a bucket) and means over all five upper-bound groups."""
-    totals = aggregates.sum_by(rows, "gender", "purchase_amount", "s").select(
-        *_report("total_by_gender", F.col("gender"), F.col("s"))
-    )
-    grouped = rows.withColumn("age_group", recode.age_group_upper_bounds("age"))
-    means = aggregates.mean_by_declared_groups(grouped, "age_group", "purchase_amount", recode.AGE_GROUP_LABELS).select(
-        *_report("avg_by_age_group", F.col("age_group"), F.col("avg_amount"))
+    pair = aggregates.totals_two_ways(
+        rows, F.col("gender"), recode.age_group_upper_bounds("age"), "purchase_amount", recode.AGE_GROUP_LABELS
     )
-    return totals.unionByName(means)
+    pair = pair.where((F.col("by") == 1) | F.col("b").isNotNull())
+    return _report_rows(pair, F.col("s").cast("double"), aggregates.exact_mean("s", "n"))
 
 
 def raw_report(df: DataFrame) -> DataFrame:
-    """Rounded totals per raw gender and rounded means with an 'UnknownAge' group, over raw rows."""
-    totals = df.groupBy("gender").agg(F.sum("purchase_amount").alias("s"))
-    totals = totals.select(
-        F.lit("total_by_gender").alias("report"),
-        F.col("gender").alias("bucket"),
-        F.round(F.col("s"), 2).cast("decimal(18,2)").alias("value"),
-        F.lit(0).alias("_part"),
-    )
-    groups = df.groupBy(recode.age_group_ranges("age", "UnknownAge").alias("age_group")).agg(
-        F.sum("purchase_amount").alias("s"), F.count("purchase_amount").alias("n")
+    """Rounded totals per raw gender and rounded means with an 'UnknownAge' group, over raw rows.
+
+    Means are exact decimal quotients rounded half away from zero; the mean
+    rows come in ascending group order.
+    """
+    pair = aggregates.totals_two_ways(
+        df, F.col("gender"), recode.age_group_ranges("age", "UnknownAge"), "purchase_amount"
     )
-    # Exact decimal mean, rounded half away from zero.
     mean = F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n").cast("decimal(20,0)"), 2))
-    means = groups.select(
-        F.lit("avg_by_age_group").alias("report"),
-        F.col("age_group").alias("bucket"),
-        mean.cast("decimal(18,2)").alias("value"),
-        F.lit(1).alias("_part"),
-    )
-    return totals.unionByName(means).orderBy("_part", "bucket").drop("_part")
+    rows = _report_rows(pair, F.round("s", 2).cast("decimal(18,2)"), mean.cast("decimal(18,2)"))
+    return rows.orderBy(F.col("report").desc(), "bucket")
 
 
 def intervals_report(df: DataFrame) -> DataFrame:
     """Totals per known gender and means per closed age interval (all five listed), over raw rows."""
-    totals = aggregates.sum_by_known_keys(df, "gender", "purchase_amount", "s").select(
-        *_report("total_by_gender", F.col("gender"), F.col("s"))
+    pair = aggregates.totals_two_ways(
+        df, F.col("gender"), recode.age_interval("age"), "purchase_amount", recode.AGE_INTERVAL_LABELS
     )
-    grouped = df.withColumn("age_interval", recode.age_interval("age"))
-    means = aggregates.mean_by_declared_groups(
-        grouped, "age_interval", "purchase_amount", recode.AGE_INTERVAL_LABELS
-    ).select(*_report("avg_by_age_group", F.col("age_interval"), F.col("avg_amount")))
-    return totals.unionByName(means)
+    known = ((F.col("by") == 1) & F.col("a").isNotNull()) | ((F.col("by") == 2) & F.col("b").isNotNull())
+    total = F.coalesce(F.col("s"), F.lit(0)).cast("double")
+    return _report_rows(pair.where(known), total, aggregates.exact_mean("s", "n"))
 
 
 # ---------------------------------------------------------------------------

@@ -69,7 +69,7 @@ def start_ingest(
     schema: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest of purchase files under ``landing`` into ``target``.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.functions import packing
 from scrubline.functions.columns import ColumnOrName, col
 
 
@@ -78,19 +79,26 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 1_000_000) -> DataFrame:
 def discarded_by_keep_first(df: DataFrame, keys: Sequence[str], line: Sequence[str]) -> DataFrame:
     """Every row that :func:`keep_first` on ``keys`` in ``line`` order does not keep.
 
-    ``line`` identifies a source line: rows equal in ``line`` must be identical
-    copies. A row of a key's first line is kept once; its other copies are
-    discarded too, so this output and the kept rows together hold exactly the
-    input rows.
+    ``line`` is a (bigint, int) pair identifying a source line, such as
+    (load_id, line_no); rows equal in ``line`` must be identical copies. A
+    row of a key's first line is kept once; its other copies are discarded
+    too, so this output and the kept rows together hold exactly the input rows.
+
+    Every aggregate here is a hash aggregate with a map-side phase: the
+    first line per key is the minimum of the packed pair, and copies of a
+    first line are counted by grouping on all columns.
     """
-    line = list(line)
-    first_lines = df.groupBy(*keys).agg(F.min(F.struct(*line)).alias("_first")).select("_first.*")
-    not_first = df.join(first_lines, on=line, how="left_anti")
+    high, low = line
+    first_lines = (
+        df.groupBy(*keys)
+        .agg(F.min(packing.pack_pair(high, low)).alias("_first"))
+        .select(packing.unpack_high("_first").alias(high), packing.unpack_low("_first").alias(low))
+    )
+    not_first = df.join(first_lines, on=[high, low], how="left_anti")
     first_copies = (
-        df.join(first_lines, on=line, how="left_semi")
-        .groupBy(*line)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*[c for c in df.columns if c not in line])).alias("_row"))
-        .select(*line, "_row.*", (F.col("_n") - 1).alias("_extra"))
+        df.join(first_lines, on=[high, low], how="left_semi")
+        .groupBy(*df.columns)
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
     )
     extra = repeat_rows(first_copies, "_extra").select(*df.columns)
     return not_first.select(*df.columns).unionByName(extra)

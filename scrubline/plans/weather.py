@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions import parse
+from scrubline.functions import packing, parse
 from scrubline.operators.tables import Table
 from scrubline.session import run_database
 from scrubline.sources import csv_files
@@ -79,13 +79,14 @@ def daily_wide(obs: DataFrame) -> DataFrame:
     """One row per station and day with a column per main element.
 
     The latest line (greatest line_no) of each (station, day, element) wins;
-    the missing marker becomes null. One aggregation: for each element, the
-    greatest (line_no, value) pair among that element's lines.
+    the missing marker becomes null. One hash aggregation: for each element,
+    the greatest (line_no, value) pair among that element's lines, packed
+    into one decimal.
     """
     main = obs.where(F.col("element").isin(*MAIN_ELEMENTS))
+    packed = packing.pack_pair("line_no", "value")
     latest = [
-        F.max(F.when(F.col("element") == e, F.struct("line_no", "value"))).getField("value").alias(e.lower())
-        for e in MAIN_ELEMENTS
+        packing.unpack_low(F.max(F.when(F.col("element") == e, packed))).alias(e.lower()) for e in MAIN_ELEMENTS
     ]
     wide = main.groupBy("station_id", "obs_date").agg(*latest)
     return wide.select(
@@ -98,10 +99,11 @@ def daily_wide(obs: DataFrame) -> DataFrame:
 def quality_summary(obs: DataFrame) -> DataFrame:
     """Per station and element: lines, missing values, failed quality flags and date range.
 
-    Copies of a line count once: lines are first reduced to one per
-    (station_id, line_no), a partial-aggregating hash aggregate.
+    Copies of a line count once. Copies are identical in every column, so a
+    distinct over the needed columns reduces lines to one per
+    (station_id, line_no) with a partial-aggregating hash aggregate.
     """
-    lines = obs.dropDuplicates(["station_id", "line_no"])
+    lines = obs.select("station_id", "line_no", "element", "value", "q_flag", "obs_date").distinct()
     flagged = F.col("q_flag").isNotNull() & (F.col("q_flag") != "")
     day = parse.parse_compact_date("obs_date")
     return lines.groupBy("station_id", "element").agg(

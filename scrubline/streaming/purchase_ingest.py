@@ -6,7 +6,7 @@ restart resumes after the last committed file. Every micro-batch is cleaned
 row by row and appended by ``foreachBatch`` after an anti-join against the
 target table on (load_id, line_no): a redelivered line, or a batch replayed
 after a failure between write and commit, is never loaded twice. The target
-is partitioned by load_id, so that anti-join only reads the partitions of the
+is partitioned by load_id, and the anti-join reads only the partitions of the
 loads present in the batch. No unbounded streaming state is kept.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.functions import recode, text
@@ -54,7 +55,10 @@ def _append_new_lines(target: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.dropDuplicates(LINE_KEY)
-        loaded = read_cleaned(spark, target).select(*LINE_KEY)
+        # The loads in one micro-batch are few (bounded by the files per batch),
+        # so the committed lines are read only from those loads' partitions.
+        loads = [r["load_id"] for r in lines.select("load_id").distinct().collect()]
+        loaded = read_cleaned(spark, target).where(F.col("load_id").isin(loads)).select(*LINE_KEY)
         new = lines.join(loaded, LINE_KEY, "left_anti")
         new.select(*[c.split()[0] for c in CLEANED_SCHEMA.split(", ")]).write.mode("append").partitionBy(
             "load_id"

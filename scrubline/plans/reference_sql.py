@@ -263,6 +263,44 @@ FROM weather_obs WHERE line_no <= 100000
 """
 FAILED_CALLS = "SELECT response_id, requested_at, status_code FROM exchange_responses WHERE status_code <> 200"
 
+CUSTOMER_AMOUNT_LISTS = """
+WITH l AS (SELECT DISTINCT customer_id, load_id, line_no, purchase_amount, age
+           FROM purchase_rows WHERE customer_id IS NOT NULL),
+a AS (SELECT customer_id,
+             coalesce(list(purchase_amount ORDER BY load_id, line_no) FILTER (WHERE purchase_amount IS NOT NULL),
+                      []::DECIMAL(12,2)[]) AS amounts,
+             coalesce(list_sort(list_distinct(list(age) FILTER (WHERE age IS NOT NULL))), []::INTEGER[])
+               AS distinct_ages
+      FROM l GROUP BY customer_id)
+SELECT customer_id, amounts, amounts[1] AS first_amount, CAST(len(amounts) AS INTEGER) AS n_amounts,
+       CAST(len(list_filter(amounts, lambda x: x = 1000.00)) AS INTEGER) AS n_top,
+       CAST(CASE WHEN list_position(amounts, 1000.00) > 0 THEN list_position(amounts, 1000.00) - 1 END AS INTEGER)
+         AS top_index,
+       list_filter(amounts, lambda x: x > 500.00) AS over_500, distinct_ages
+FROM a
+"""
+EXCHANGE_RECORDS = """
+WITH env AS (
+  SELECT response_id, json_extract(body, '$.data') AS data FROM exchange_responses
+  WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(json_extract(body, '$.data')) = 'ARRAY'),
+el AS (SELECT response_id, data, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos FROM env),
+r AS (SELECT response_id, pos, json_extract(data, '$[' || pos || ']') AS rec FROM el)
+SELECT response_id, CAST(pos AS INTEGER) AS pos, rec->>'exchangeId' AS id, rec->>'name' AS name,
+       TRY_CAST(trim(rec->>'rank') AS INTEGER) AS rank,
+       TRY_CAST(nullif(rec->>'percentTotalVolume', '') AS DOUBLE) AS percentTotalVolume,
+       TRY_CAST(nullif(rec->>'volumeUsd', '') AS DOUBLE) AS volumeUsd,
+       rec->>'tradingPairs' AS tradingPairs, TRY_CAST(rec->>'socket' AS BOOLEAN) AS socket,
+       rec->>'exchangeUrl' AS exchangeUrl, TRY_CAST(rec->>'updated' AS BIGINT) AS updated
+FROM r
+"""
+EXCHANGE_LATEST = f"""
+SELECT id, response_id, requested_at, name, rank, percentTotalVolume, volumeUsd, tradingPairs, socket,
+       exchangeUrl, updated
+FROM ({EXCHANGE_RECORDS}) x JOIN exchange_responses USING (response_id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, response_id DESC, pos DESC) = 1
+"""
+
 # Query name to the SQL stating its result.
 ORACLE_SQL = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -311,4 +349,7 @@ ORACLE_SQL = {
     "weather_quality_summary": WEATHER_QUALITY,
     "weather_load_first_rows": WEATHER_FIRST_LINES,
     "exchange_failed_responses": FAILED_CALLS,
+    "customer_amount_lists": CUSTOMER_AMOUNT_LISTS,
+    "exchange_load": EXCHANGE_RECORDS,
+    "exchange_latest_snapshot": EXCHANGE_LATEST,
 }

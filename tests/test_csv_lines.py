@@ -115,3 +115,29 @@ def test_quarantine_job_writes_every_line_once(spark, data_dir):
     load = csv_lines.typed_records(lines)
     data_lines = csv_lines.normalized_lines(lines).where("line_no > 1 AND text <> ''").count()
     assert loaded.count() + load.invalid.count() == data_lines
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_table_line_matches_python_csv(spark, data_dir, scale):
+    lines = spark.read.parquet(f"{data_dir}/{scale}/purchase_csv_lines.parquet")
+    rows = lines.collect()
+    headers = {}
+    for r in rows:
+        if r["line_no"] == 1:
+            headers[r["file_name"]] = next(csv.reader([r["line"].rstrip("\r").lstrip("\ufeff")]))
+    expected = {}
+    for r in rows:
+        text = r["line"].rstrip("\r") if r["line"].endswith("\r") else r["line"]
+        if r["line_no"] == 1 or text == "" or r["file_name"] not in headers:
+            continue
+        fields = next(csv.reader([text]))
+        names = headers[r["file_name"]]
+        expected[(r["file_name"], r["line_no"])] = [
+            fields[names.index(c)] if c in names and names.index(c) < len(fields) else None
+            for c in csv_lines.PURCHASE_HEADER
+        ]
+    got = {(r["file_name"], r["line_no"]): [r[c] for c in csv_lines.PURCHASE_HEADER]
+           for r in csv_lines.text_records(lines).collect()}
+    assert got.keys() == expected.keys()
+    bad = [k for k in expected if got[k] != expected[k]]
+    assert not bad, [(k, got[k], expected[k]) for k in bad[:5]]

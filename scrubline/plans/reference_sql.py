@@ -301,6 +301,13 @@ FROM ({EXCHANGE_RECORDS}) x JOIN exchange_responses USING (response_id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, response_id DESC, pos DESC) = 1
 """
 
+CUSTOMER_CSV_TEXT = """
+SELECT CAST(customer_id AS VARCHAR) AS customer_id, coalesce(zipcode, '') AS zipcode, coalesce(city, '') AS city,
+       coalesce(state_code, '') AS state_code, coalesce(datetime_created, '') AS datetime_created,
+       coalesce(datetime_updated, '') AS datetime_updated
+FROM customer_accounts
+"""
+
 # Query name to the SQL stating its result.
 ORACLE_SQL = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -350,6 +357,7 @@ ORACLE_SQL = {
     "weather_load_first_rows": WEATHER_FIRST_LINES,
     "exchange_failed_responses": FAILED_CALLS,
     "customer_amount_lists": CUSTOMER_AMOUNT_LISTS,
+    "customer_csv_export": CUSTOMER_CSV_TEXT,
     "exchange_load": EXCHANGE_RECORDS,
     "exchange_latest_snapshot": EXCHANGE_LATEST,
 }

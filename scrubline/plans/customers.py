@@ -89,6 +89,37 @@ def customer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return csv_files.read_csv_text(spark, target)
 
 
+def normalized(source: DataFrame) -> DataFrame:
+    """Customer rows with codes in one canonical form.
+
+    zipcode: five digits; shorter digit strings regain their lost leading
+    zeros, ZIP+4 keeps its first five digits, anything else is null. city:
+    trimmed of white space and lower-cased, '' becomes null. state_code: two
+    upper-case letters or null. Datetimes parsed as in the copy.
+    """
+    zip_text = text.strip_text("zipcode")
+    zipcode = (
+        F.when(zip_text.rlike(r"^\d{5}$"), zip_text)
+        .when(zip_text.rlike(r"^\d{1,4}$"), F.lpad(zip_text, 5, "0"))
+        .when(zip_text.rlike(r"^\d{5}-\d{4}$"), zip_text.substr(1, 5))
+    )
+    city = F.nullif(F.lower(text.strip_text("city")), F.lit(""))
+    state = F.upper(text.strip_text("state_code"))
+    return source.select(
+        "customer_id",
+        zipcode.alias("zipcode"),
+        city.alias("city"),
+        F.when(state.rlike("^[A-Z]{2}$"), state).alias("state_code"),
+        parse.parse_datetime_text("datetime_created").alias("datetime_created"),
+        parse.parse_datetime_text("datetime_updated").alias("datetime_updated"),
+    )
+
+
+def customer_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The operational customer rows with zip codes, cities, states and datetimes normalized."""
+    return normalized(accounts(spark, folder))
+
+
 def city_strip(spark: SparkSession, folder: str) -> DataFrame:
     """City names without white space at either end."""
     return accounts(spark, folder).select("customer_id", text.strip_text("city").alias("city"))

@@ -49,6 +49,11 @@ def purchase_csv_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.read()
 
 
+def purchase_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incoming file: lines that would load and lines that would go to quarantine."""
+    return csv_lines.load_counts(csv_lines.typed_records(_lines(spark, folder)))
+
+
 def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Strict load into the declared schema: one invalid line fails the whole load.
 

@@ -368,6 +368,19 @@ def purchases_last_year(spark: SparkSession, folder: str, end_date: dt.date = dt
     )
 
 
+def late_rows(df: DataFrame, allowed_days: int = 2) -> DataFrame:
+    """Rows loaded more than ``allowed_days`` after their purchase date, with days_late."""
+    days_late = F.datediff(F.col("loaded_at").cast("date"), F.col("purchase_date"))
+    return df.where(days_late > allowed_days).select(
+        *FILE_ORDER, "customer_id", "purchase_date", "loaded_at", days_late.alias("days_late")
+    )
+
+
+def purchase_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases that arrived more than two days after they were made."""
+    return late_rows(purchase_rows(spark, folder))
+
+
 def customer_amount_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: amounts in file order and values derived from that list.
 

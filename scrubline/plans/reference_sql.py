@@ -308,6 +308,28 @@ SELECT CAST(customer_id AS VARCHAR) AS customer_id, coalesce(zipcode, '') AS zip
 FROM customer_accounts
 """
 
+LATE_ROWS = """
+SELECT load_id, line_no, customer_id, purchase_date, loaded_at,
+       CAST(date_diff('day', purchase_date, CAST(loaded_at AS DATE)) AS INTEGER) AS days_late
+FROM purchase_rows WHERE date_diff('day', purchase_date, CAST(loaded_at AS DATE)) > 2
+"""
+CUSTOMER_NORMALIZED = f"""
+WITH t AS (
+  SELECT customer_id, regexp_replace(zipcode, '^{_WS}+|{_WS}+$', '', 'g') AS z,
+         regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g') AS c,
+         upper(regexp_replace(state_code, '^{_WS}+|{_WS}+$', '', 'g')) AS s,
+         datetime_created, datetime_updated
+  FROM customer_accounts)
+SELECT t.customer_id,
+       CASE WHEN regexp_full_match(z, '[0-9]{{5}}') THEN z
+            WHEN regexp_full_match(z, '[0-9]{{1,4}}') THEN lpad(z, 5, '0')
+            WHEN regexp_full_match(z, '[0-9]{{5}}-[0-9]{{4}}') THEN substr(z, 1, 5) END AS zipcode,
+       nullif(lower(c), '') AS city,
+       CASE WHEN regexp_full_match(s, '[A-Z]{{2}}') THEN s END AS state_code,
+       d.datetime_created, d.datetime_updated
+FROM t JOIN ({CUSTOMER_DATETIMES}) d USING (customer_id)
+"""
+
 # Query name to the SQL stating its result.
 ORACLE_SQL = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -358,6 +380,8 @@ ORACLE_SQL = {
     "exchange_failed_responses": FAILED_CALLS,
     "customer_amount_lists": CUSTOMER_AMOUNT_LISTS,
     "customer_csv_export": CUSTOMER_CSV_TEXT,
+    "purchase_late_rows": LATE_ROWS,
+    "customer_clean": CUSTOMER_NORMALIZED,
     "exchange_load": EXCHANGE_RECORDS,
     "exchange_latest_snapshot": EXCHANGE_LATEST,
 }

@@ -141,3 +141,9 @@ def test_every_table_line_matches_python_csv(spark, data_dir, scale):
     assert got.keys() == expected.keys()
     bad = [k for k in expected if got[k] != expected[k]]
     assert not bad, [(k, got[k], expected[k]) for k in bad[:5]]
+
+
+def test_load_counts_add_up(lines):
+    load = csv_lines.typed_records(lines)
+    counts = {r["file_name"]: (r["n_loaded"], r["n_quarantined"]) for r in csv_lines.load_counts(load).collect()}
+    assert counts == {"a.csv": (5, 9), "b.csv": (1, 0)}

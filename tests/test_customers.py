@@ -102,3 +102,23 @@ def test_datetime_text_parsing(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse.parse_datetime_text("t")).collect()]
     assert got == [dt.datetime(2024, 1, 2, 3, 4, 5), dt.datetime(2024, 1, 2, 3, 4, 5), None, None, None, None]
+
+
+def test_normalized_codes(spark):
+    # Made-up account rows with the code spellings seen in extracts.
+    rows = [
+        (1, "2134", " Boston  ", "ma", "2024-01-01 00:00:00", ""),
+        (2, "02134-1234", "SALEM", "MA ", None, "2024-02-30 00:00:00"),
+        (3, "", "\tÉvry", "m", "x", None),
+        (4, None, "", None, None, None),
+        (5, "02134", "salem", "NY", None, None),
+    ]
+    got = {r["customer_id"]: (r["zipcode"], r["city"], r["state_code"])
+           for r in customers.normalized(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        1: ("02134", "boston", "MA"),
+        2: ("02134", "salem", "MA"),
+        3: (None, "évry", None),
+        4: (None, None, None),
+        5: ("02134", "salem", "NY"),
+    }

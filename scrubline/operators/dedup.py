@@ -76,7 +76,9 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 1_000_000) -> DataFrame:
     )
 
 
-def discarded_by_keep_first(df: DataFrame, keys: Sequence[str], line: Sequence[str]) -> DataFrame:
+def discarded_by_keep_first(
+    df: DataFrame, keys: Sequence[str], line: Sequence[str], first_lines: DataFrame | None = None
+) -> DataFrame:
     """Every row that :func:`keep_first` on ``keys`` in ``line`` order does not keep.
 
     ``line`` is a (bigint, int) pair identifying a source line, such as
@@ -86,14 +88,19 @@ def discarded_by_keep_first(df: DataFrame, keys: Sequence[str], line: Sequence[s
 
     Every aggregate here is a hash aggregate with a map-side phase: the
     first line per key is the minimum of the packed pair, and copies of a
-    first line are counted by grouping on all columns.
+    first line are counted by grouping on all columns. ``first_lines``, the
+    ``line`` columns of rows already kept (for example a written keep-first
+    table), saves finding them again.
     """
     high, low = line
-    first_lines = (
-        df.groupBy(*keys)
-        .agg(F.min(packing.pack_pair(high, low)).alias("_first"))
-        .select(packing.unpack_high("_first").alias(high), packing.unpack_low("_first").alias(low))
-    )
+    if first_lines is None:
+        first_lines = (
+            df.groupBy(*keys)
+            .agg(F.min(packing.pack_pair(high, low)).alias("_first"))
+            .select(packing.unpack_high("_first").alias(high), packing.unpack_low("_first").alias(low))
+        )
+    else:
+        first_lines = first_lines.select(high, low)
     not_first = df.join(first_lines, on=[high, low], how="left_anti")
     first_copies = (
         df.join(first_lines, on=[high, low], how="left_semi")

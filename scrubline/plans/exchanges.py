@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators import dedup
@@ -33,16 +33,19 @@ def latest_per_exchange(records: DataFrame) -> DataFrame:
 def exchange_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the records of successful responses to the exchanges table.
 
-    Also writes ``load_report`` (status-200 bodies that are not a valid
-    envelope) and ``failed_responses`` (non-200 calls). Returns the appended rows.
+    Bodies are parsed once: the count of status-200 bodies that are not a
+    valid envelope is observed while the records are appended, then written
+    to ``load_report``; non-200 calls go to ``failed_responses``. Returns the
+    appended rows.
     """
     raw = responses(spark, folder)
     database = run_database(spark, "exchange_load")
-    table = Table(spark, database, "exchanges").create(
-        "response_id bigint, pos int, " + api.EXCHANGE_SCHEMA
-    )
-    table.append(api.typed_records(api.raw_records(raw)).select(*LOADED_COLUMNS))
-    Table(spark, database, "load_report").replace(api.invalid_envelopes(raw))
+    table = Table(spark, database, "exchanges").create("response_id bigint, pos int, " + api.EXCHANGE_SCHEMA)
+    envelopes = Observation("envelopes")
+    observed = api.with_envelopes(raw).observe(envelopes, api.invalid_envelope_count().alias("invalid_envelopes"))
+    table.append(api.typed_records(api.records_of(observed)).select(*LOADED_COLUMNS))
+    report = spark.createDataFrame([(envelopes.get["invalid_envelopes"],)], "invalid_envelopes bigint")
+    Table(spark, database, "load_report").replace(report)
     Table(spark, database, "failed_responses").replace(
         api.failed(raw).select("response_id", "requested_at", "status_code")
     )

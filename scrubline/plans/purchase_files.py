@@ -35,13 +35,14 @@ def fill_blank_text(spark: SparkSession, folder: str) -> DataFrame:
 def purchase_csv_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load valid lines into the purchases table and quarantine the rest with a reason.
 
-    Writes three tables in a database of its own: ``purchases`` (appended
-    valid rows), ``quarantine`` (file_name, line_no, line, reason) and
-    ``load_counts`` (loaded and quarantined lines per file). Returns the
-    loaded rows.
+    Lines are parsed once into a staging table of the run; from it, valid
+    rows are appended to ``purchases``, invalid lines written to
+    ``quarantine`` (file_name, line_no, line, reason) and per-file counts to
+    ``load_counts``. Returns the loaded rows.
     """
-    load = csv_lines.typed_records(_lines(spark, folder))
     database = run_database(spark, "purchase_csv_load")
+    staged = Table(spark, database, "parsed_lines").replace(csv_lines.typed_records(_lines(spark, folder)).parsed)
+    load = csv_lines.TypedLoad(staged.read())
     purchases = Table(spark, database, "purchases").create(csv_lines.TYPED_SCHEMA)
     purchases.append(load.valid)
     Table(spark, database, "quarantine").replace(load.invalid)

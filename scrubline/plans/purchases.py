@@ -69,16 +69,20 @@ def first_seen_kept(df: DataFrame) -> DataFrame:
     return dedup.keep_first(df, ["customer_id"], FILE_ORDER)
 
 
-def first_seen_rows(df: DataFrame) -> DataFrame:
-    """First-seen clean: first row per customer, fills, bounds, gender recoded keeping unknowns."""
+def first_seen_rules(kept: DataFrame) -> DataFrame:
+    """The first-seen row rules on already kept rows: fills, bounds, gender recoded keeping unknowns."""
     return (
-        first_seen_kept(df)
-        .transform(lambda d: cleaning.fill_missing(d, FILLS))
+        kept.transform(lambda d: cleaning.fill_missing(d, FILLS))
         .transform(lambda d: cleaning.keep_within_bounds(d, BOUNDS))
         .withColumn("gender", recode.recode_or_keep("gender", recode.GENDER_CODES))
     )
 
 
+def first_seen_rows(df: DataFrame) -> DataFrame:
+    """First-seen clean: first row per customer, fills, bounds, gender recoded keeping unknowns."""
+    return first_seen_rules(first_seen_kept(df))
+
+
 def with_name_parts(df: DataFrame, mode: str) -> DataFrame:
     """Add first_name and last_name split from customer_name.
 
@@ -176,18 +180,21 @@ def purchase_report(spark: SparkSession, folder: str) -> DataFrame:
 def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen clean with names split at the first space.
 
-    Writes the cleaned rows, a report of every discarded duplicate row and a
-    report of every kept row whose age was missing, then returns the cleaned rows.
+    The first row per customer is found once and written to ``first_rows``;
+    from it come the report of every discarded duplicate row, the report of
+    every kept row whose age was missing, and the cleaned rows, which are
+    written and returned.
     """
     raw = purchase_rows(spark, folder)
     database = run_database(spark, "clean_purchases_first_seen")
+    kept = Table(spark, database, "first_rows").replace(first_seen_kept(raw)).read()
     Table(spark, database, "discarded_duplicates").replace(
-        dedup.discarded_by_keep_first(raw, ["customer_id"], FILE_ORDER)
+        dedup.discarded_by_keep_first(raw, ["customer_id"], FILE_ORDER, first_lines=kept)
     )
     Table(spark, database, "missing_age").replace(
-        cleaning.rows_missing(first_seen_kept(raw), "age").select(*FILE_ORDER, "customer_id", "customer_name")
+        cleaning.rows_missing(kept, "age").select(*FILE_ORDER, "customer_id", "customer_name")
     )
-    cleaned = with_name_parts(first_seen_rows(raw), "first_rest").select(
+    cleaned = with_name_parts(first_seen_rules(kept), "first_rest").select(
         "customer_id", "first_name", "last_name", "age", "gender", "purchase_amount", "purchase_date"
     )
     table = Table(spark, database, "purchases_cleaned").replace(cleaned)

@@ -52,12 +52,25 @@ def envelope(body: Column) -> Column:
     return F.from_json(body, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def with_envelopes(responses: DataFrame) -> DataFrame:
+    """Add ``_env``, the parsed envelope of each status-200 body (null otherwise).
+
+    Parse once with this, then both count invalid bodies and unnest records.
+    """
+    ok = F.col("status_code").eqNullSafe(200)
+    return responses.withColumn("_env", F.when(ok, envelope(F.col("body"))))
+
+
+def records_of(enveloped: DataFrame) -> DataFrame:
+    """One row per record of each parsed envelope: response_id, requested_at, pos and the record as sent."""
+    return enveloped.select(
+        "response_id", "requested_at", F.posexplode(F.col("_env.data")).alias("pos", "_r")
+    ).select("response_id", "requested_at", F.col("pos").cast("int").alias("pos"), "_r.*")
+
+
 def raw_records(responses: DataFrame) -> DataFrame:
     """One row per record of each successful envelope: response_id, requested_at, pos and the record as sent."""
-    parsed = succeeded(responses).select("response_id", "requested_at", envelope(F.col("body")).alias("_env"))
-    return parsed.select("response_id", "requested_at", F.posexplode(F.col("_env.data")).alias("pos", "_r")).select(
-        "response_id", "requested_at", F.col("pos").cast("int").alias("pos"), "_r.*"
-    )
+    return records_of(with_envelopes(responses))
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
@@ -82,7 +95,11 @@ def typed_records(raw: DataFrame) -> DataFrame:
     )
 
 
+def invalid_envelope_count() -> Column:
+    """Aggregate over :func:`with_envelopes` output: status-200 bodies that are not an envelope with a data array."""
+    return F.count_if(F.col("status_code").eqNullSafe(200) & F.col("_env.data").isNull())
+
+
 def invalid_envelopes(responses: DataFrame) -> DataFrame:
     """Successful responses whose body is not an envelope with a data array (one count row)."""
-    data = envelope(F.col("body")).getField("data")
-    return succeeded(responses).agg(F.count_if(data.isNull()).alias("invalid_envelopes"))
+    return with_envelopes(responses).agg(invalid_envelope_count().alias("invalid_envelopes"))

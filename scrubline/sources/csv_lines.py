@@ -90,16 +90,25 @@ TYPED_SCHEMA = (
     "file_name string, line_no int, customer_id bigint, customer_name string, age int, "
     "gender string, purchase_amount decimal(12,2), purchase_date date"
 )
+TYPED_COLUMNS = tuple(c.split()[0] for c in TYPED_SCHEMA.split(", "))
 
 
 @dataclass
 class TypedLoad:
     """Result of parsing lines into the typed schema."""
 
-    valid: DataFrame
-    """Typed rows of the valid lines."""
-    invalid: DataFrame
-    """(file_name, line_no, line, reason) of every other data line."""
+    parsed: DataFrame
+    """Every data line: typed fields, the line text and ``reason`` (null when valid)."""
+
+    @property
+    def valid(self) -> DataFrame:
+        """Typed rows of the valid lines."""
+        return self.parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+
+    @property
+    def invalid(self) -> DataFrame:
+        """(file_name, line_no, line, reason) of every other data line."""
+        return self.parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def _typed_fields(fields: Column) -> dict[str, Column]:
@@ -146,20 +155,14 @@ def typed_records(lines: DataFrame) -> TypedLoad:
         "file_name", "line_no", F.col("text").alias("line"), parse_fields("text").alias("_fields")
     )
     parsed = parsed.withColumns(_typed_fields(F.col("_fields"))).withColumn("reason", _reason())
-    typed_cols = [c.split()[0] for c in TYPED_SCHEMA.split(", ")]
-    valid = parsed.where(F.col("reason").isNull()).select(*typed_cols)
-    invalid = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return TypedLoad(valid, invalid)
+    return TypedLoad(parsed.select(*TYPED_COLUMNS, "line", "reason"))
 
 
 def load_counts(load: TypedLoad) -> DataFrame:
-    """Loaded and quarantined line counts per file."""
-    loaded = load.valid.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_loaded"))
-    quarantined = load.invalid.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_quarantined"))
-    return loaded.join(quarantined, "file_name", "full").select(
-        "file_name",
-        F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
-        F.coalesce("n_quarantined", F.lit(0)).alias("n_quarantined"),
+    """Loaded and quarantined line counts per file, in one aggregation."""
+    return load.parsed.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"),
     )
 
 
@@ -179,7 +182,6 @@ def strict_rows(load: TypedLoad) -> DataFrame:
     that job before its output is committed.
     """
     bad = F.raise_error(F.format_string("invalid value in %s line %d: %s", "file_name", "line_no", "reason"))
-    checked = load.invalid.select(bad.cast("string").alias("_bad")).where(F.col("_bad").isNotNull())
-    return load.valid.unionByName(
-        checked.select(*[F.lit(None).cast(t.split()[1]).alias(t.split()[0]) for t in TYPED_SCHEMA.split(", ")])
+    return load.parsed.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(bad.cast("boolean"))).select(
+        *TYPED_COLUMNS
     )

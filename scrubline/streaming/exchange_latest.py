@@ -30,14 +30,12 @@ METRICS_NAME = "exchange_envelopes"
 
 def latest_records(responses: DataFrame) -> DataFrame:
     """Streaming (or batch) plan: the latest record per exchange id."""
-    observed = responses.observe(
+    observed = api.with_envelopes(responses).observe(
         METRICS_NAME,
-        F.count_if(F.col("status_code").eqNullSafe(200) & api.envelope(F.col("body")).getField("data").isNull()).alias(
-            "invalid_envelopes"
-        ),
+        api.invalid_envelope_count().alias("invalid_envelopes"),
         F.count(F.lit(1)).alias("responses"),
     )
-    records = api.typed_records(api.raw_records(observed))
+    records = api.typed_records(api.records_of(observed))
     fields = [c for c in SNAPSHOT_COLUMNS if c not in ("id", "response_id", "requested_at")]
     latest = records.groupBy("id").agg(
         F.max(F.struct("requested_at", "response_id", "pos", *fields)).alias("r")

@@ -56,6 +56,8 @@ def test_kept_and_discarded_partition_the_input(skewed):
     discarded = dedup.discarded_by_keep_first(skewed, ["customer_id"], ["load_id", "line_no"])
     together = Counter(tuple(r) for r in kept.unionByName(discarded).collect())
     assert together == Counter(tuple(r) for r in skewed.collect())
+    given = dedup.discarded_by_keep_first(skewed, ["customer_id"], ["load_id", "line_no"], first_lines=kept)
+    assert Counter(tuple(r) for r in given.collect()) == Counter(tuple(r) for r in discarded.collect())
 
 
 def test_repeat_rows_splits_large_counts(spark):

@@ -7,7 +7,7 @@ may be late, repeated or conflicting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions import parse, text
@@ -62,12 +62,23 @@ def unparsed_datetimes(source: DataFrame) -> DataFrame:
 def copy_customers(spark: SparkSession, source: DataFrame, database: str) -> Table:
     """Append the operational rows to the analytic ``customers`` table of ``database``.
 
-    Also writes ``copy_report`` with the counts of datetimes that could not
-    be parsed. ``source`` is usually :func:`scrubline.sources.jdbc.read_jdbc_table`.
+    The counts of datetimes that could not be parsed are observed during the
+    same pass and written to ``copy_report``. ``source`` is usually
+    :func:`scrubline.sources.jdbc.read_jdbc_table`.
     """
     target = Table(spark, database, "customers").create(ANALYTIC_SCHEMA)
-    target.append(to_analytic(source))
-    Table(spark, database, "copy_report").replace(unparsed_datetimes(source))
+    unparsed = Observation("unparsed_datetimes")
+    counters = [
+        F.count_if(F.col(c).isNotNull() & parse.parse_datetime_text(c).isNull()).alias(f"{c}_unparsed")
+        for c in ("datetime_created", "datetime_updated")
+    ]
+    target.append(to_analytic(source.observe(unparsed, *counters)))
+    counts = unparsed.get
+    report = spark.createDataFrame(
+        [(counts["datetime_created_unparsed"], counts["datetime_updated_unparsed"])],
+        "datetime_created_unparsed bigint, datetime_updated_unparsed bigint",
+    )
+    Table(spark, database, "copy_report").replace(report)
     return target
 
 
@@ -213,14 +224,14 @@ def batch_checks(existing_keys: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def accepted_batches(checks: DataFrame) -> dict[int, bool]:
+def accepted_batches(summary) -> dict[int, bool]:
     """Decide batches in ascending batch_id: a valid batch loads unless an earlier loaded batch shares a key.
 
-    Runs on the driver over the per-batch summary (one small row per batch,
-    never the batch rows).
+    Runs on the driver over the collected per-batch summary (one small row
+    per batch, never the batch rows).
     """
     loaded: dict[int, bool] = {}
-    for row in checks.orderBy("batch_id").collect():
+    for row in sorted(summary, key=lambda r: r["batch_id"]):
         ok = bool(row["valid"]) and not any(loaded.get(b, False) for b in row["earlier"])
         loaded[row["batch_id"]] = ok
     return loaded
@@ -230,17 +241,20 @@ def load_batches_unique(table: Table, batches: DataFrame) -> DataFrame:
     """Append every batch that keeps the key unique; return (batch_id, n_rows, loaded).
 
     A batch loads whole or not at all: any null, repeated or existing key
-    (including keys of earlier loaded batches) rejects it.
+    (including keys of earlier loaded batches) rejects it. The per-batch
+    summary is computed once; the result is built from it.
     """
     spark = batches.sparkSession
-    checks = batch_checks(table.read(), batches)
-    decision = accepted_batches(checks)
+    summary = batch_checks(table.read(), batches).orderBy("batch_id").collect()
+    decision = accepted_batches(summary)
     accepted = [b for b, ok in decision.items() if ok]
     if accepted:
         keep = spark.createDataFrame([(b,) for b in accepted], "batch_id bigint")
         table.append(batches.join(keep, "batch_id", "left_semi").select(*table.read().columns))
-    verdicts = spark.createDataFrame(list(decision.items()), "batch_id bigint, loaded boolean")
-    return checks.join(verdicts, "batch_id").select("batch_id", F.col("n_rows").cast("bigint"), "loaded")
+    return spark.createDataFrame(
+        [(r["batch_id"], r["n_rows"], decision[r["batch_id"]]) for r in summary],
+        "batch_id bigint, n_rows bigint, loaded boolean",
+    )
 
 
 def customer_batch_load_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -434,8 +434,8 @@ def purchase_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     results = purchase_quality_check(spark, folder)
     try:
         verdict = quality.require_passing(results)
-    except quality.QualityGateError:
-        return quality.verdict(results)
+    except quality.QualityGateError as failed:
+        return spark.createDataFrame([(failed.failed_rules, False)], "failed_rules int, passed boolean")
     table = Table(spark, run_database(spark, "purchase_quality_gate"), "purchases")
     table.replace(purchase_rows(spark, folder).select(*PURCHASE_COLUMNS))
     return verdict

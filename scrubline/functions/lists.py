@@ -1,4 +1,4 @@
-"""Array and map column functions for per-key value lists.
+"""Array column functions for per-key value lists.
 
 Thin, named uses of Spark's higher-order functions, so list logic runs in the
 JVM on each row's array.
@@ -41,11 +41,6 @@ def unique_sorted(arr: ColumnOrName) -> Column:
     return F.array_sort(F.array_distinct(col(arr)))
 
 
-def map_value(m: ColumnOrName, key: object) -> Column:
-    """Value for ``key`` in a map column; null when absent."""
-    return F.try_element_at(col(m), F.lit(key))
-
-
 def ordered_values(entries: ColumnOrName, field: str) -> Column:
     """Sort an array of structs by their fields in order and keep one field of each."""
     return F.transform(F.array_sort(col(entries)), lambda e: e.getField(field))

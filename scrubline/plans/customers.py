@@ -146,11 +146,6 @@ def customer_quality_check(spark: SparkSession, folder: str) -> DataFrame:
 # Merge of update extracts
 # ---------------------------------------------------------------------------
 
-MERGED_SCHEMA = (
-    "customer_id bigint, zipcode string, city string, state_code string, "
-    "datetime_created string, datetime_updated string, batch_id bigint"
-)
-
 
 def latest_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Per customer, the version with the latest datetime_updated among ``current`` and ``updates``.

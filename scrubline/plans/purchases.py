@@ -38,7 +38,6 @@ BOUNDS = {"age": 100, "purchase_amount": Decimal("1000.00")}
 FILLS = {"age": 0, "purchase_amount": Decimal("0.00")}
 # File order of purchase records.
 FILE_ORDER = ("load_id", "line_no")
-REPORT_SCHEMA = "report string, bucket string, value double"
 
 
 # ---------------------------------------------------------------------------

@@ -45,7 +45,8 @@ def latest_records(responses: DataFrame) -> DataFrame:
 
 def _write_epoch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(f"{target}/epoch={batch_id:012d}")
+        # A replayed epoch has the same content; an existing epoch folder is left as it is.
+        batch.select(*SNAPSHOT_COLUMNS).write.mode("ignore").parquet(f"{target}/epoch={batch_id:012d}")
 
     return write
 

@@ -49,16 +49,6 @@ def to_analytic(source: DataFrame) -> DataFrame:
     )
 
 
-def unparsed_datetimes(source: DataFrame) -> DataFrame:
-    """How many non-null datetimes of each column could not be parsed (one row)."""
-    return source.agg(
-        *[
-            F.count_if(F.col(c).isNotNull() & parse.parse_datetime_text(c).isNull()).alias(f"{c}_unparsed")
-            for c in ("datetime_created", "datetime_updated")
-        ]
-    )
-
-
 def copy_customers(spark: SparkSession, source: DataFrame, database: str) -> Table:
     """Append the operational rows to the analytic ``customers`` table of ``database``.
 

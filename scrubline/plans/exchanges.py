@@ -30,16 +30,13 @@ def latest_per_exchange(records: DataFrame) -> DataFrame:
     return latest.select(*SNAPSHOT_COLUMNS)
 
 
-def exchange_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the records of successful responses to the exchanges table.
+def load_exchanges(spark: SparkSession, raw: DataFrame, database: str) -> Table:
+    """Append the records of successful responses to ``exchanges`` in ``database``.
 
     Bodies are parsed once: the count of status-200 bodies that are not a
     valid envelope is observed while the records are appended, then written
-    to ``load_report``; non-200 calls go to ``failed_responses``. Returns the
-    appended rows.
+    to ``load_report``; non-200 calls go to ``failed_responses``.
     """
-    raw = responses(spark, folder)
-    database = run_database(spark, "exchange_load")
     table = Table(spark, database, "exchanges").create("response_id bigint, pos int, " + api.EXCHANGE_SCHEMA)
     envelopes = Observation("envelopes")
     observed = api.with_envelopes(raw).observe(envelopes, api.invalid_envelope_count().alias("invalid_envelopes"))
@@ -49,7 +46,12 @@ def exchange_load(spark: SparkSession, folder: str) -> DataFrame:
     Table(spark, database, "failed_responses").replace(
         api.failed(raw).select("response_id", "requested_at", "status_code")
     )
-    return table.read()
+    return table
+
+
+def exchange_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the stored API responses into the exchanges table and return the appended rows."""
+    return load_exchanges(spark, responses(spark, folder), run_database(spark, "exchange_load")).read()
 
 
 def exchange_failed_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,22 +32,26 @@ def fill_blank_text(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.fill_blank(records, {"Age": "0", "Purchase_Amount": "0.0"})
 
 
-def purchase_csv_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Load valid lines into the purchases table and quarantine the rest with a reason.
+def load_with_quarantine(spark: SparkSession, lines: DataFrame, database: str) -> Table:
+    """Load valid lines into ``purchases`` of ``database`` and quarantine the rest with a reason.
 
-    Lines are parsed once into a staging table of the run; from it, valid
-    rows are appended to ``purchases``, invalid lines written to
+    Lines are parsed once into the staging table ``parsed_lines``; from it,
+    valid rows are appended to ``purchases``, invalid lines written to
     ``quarantine`` (file_name, line_no, line, reason) and per-file counts to
-    ``load_counts``. Returns the loaded rows.
+    ``load_counts``.
     """
-    database = run_database(spark, "purchase_csv_load")
-    staged = Table(spark, database, "parsed_lines").replace(csv_lines.typed_records(_lines(spark, folder)).parsed)
+    staged = Table(spark, database, "parsed_lines").replace(csv_lines.typed_records(lines).parsed)
     load = csv_lines.TypedLoad(staged.read())
     purchases = Table(spark, database, "purchases").create(csv_lines.TYPED_SCHEMA)
     purchases.append(load.valid)
     Table(spark, database, "quarantine").replace(load.invalid)
     Table(spark, database, "load_counts").replace(csv_lines.load_counts(load))
-    return purchases.read()
+    return purchases
+
+
+def purchase_csv_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the incoming purchase files with a quarantine for invalid lines; return the loaded rows."""
+    return load_with_quarantine(spark, _lines(spark, folder), run_database(spark, "purchase_csv_load")).read()
 
 
 def purchase_load_counts(spark: SparkSession, folder: str) -> DataFrame:

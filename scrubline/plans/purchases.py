@@ -176,16 +176,13 @@ def purchase_report(spark: SparkSession, folder: str) -> DataFrame:
     return staged_report(clean_rows(purchase_rows(spark, folder)))
 
 
-def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """First-seen clean with names split at the first space.
+def clean_first_seen(spark: SparkSession, raw: DataFrame, database: str) -> Table:
+    """First-seen clean of ``raw`` into ``purchases_cleaned`` of ``database``, with its reports.
 
     The first row per customer is found once and written to ``first_rows``;
-    from it come the report of every discarded duplicate row, the report of
-    every kept row whose age was missing, and the cleaned rows, which are
-    written and returned.
+    from it come ``discarded_duplicates`` (every discarded row),
+    ``missing_age`` (kept rows whose age was missing) and the cleaned rows.
     """
-    raw = purchase_rows(spark, folder)
-    database = run_database(spark, "clean_purchases_first_seen")
     kept = Table(spark, database, "first_rows").replace(first_seen_kept(raw)).read()
     Table(spark, database, "discarded_duplicates").replace(
         dedup.discarded_by_keep_first(raw, ["customer_id"], FILE_ORDER, first_lines=kept)
@@ -196,8 +193,13 @@ def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = with_name_parts(first_seen_rules(kept), "first_rest").select(
         "customer_id", "first_name", "last_name", "age", "gender", "purchase_amount", "purchase_date"
     )
-    table = Table(spark, database, "purchases_cleaned").replace(cleaned)
-    return table.read()
+    return Table(spark, database, "purchases_cleaned").replace(cleaned)
+
+
+def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First-seen clean with names split at the first space; returns the cleaned rows."""
+    raw = purchase_rows(spark, folder)
+    return clean_first_seen(spark, raw, run_database(spark, "clean_purchases_first_seen")).read()
 
 
 def purchase_report_first_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,3 +138,36 @@ def test_quarantine_and_loaded_lines_cover_every_data_line(spark, data_dir, scal
     assert valid | invalid == data
     for r in load.valid.collect():
         assert r["customer_id"] is not None
+
+
+def _regex_hrefs(page):
+    """An independent, regular-expression reading of anchors: comments and raw-text elements removed first."""
+    import html
+    import re
+
+    page = re.sub(r"<!--.*?(-->|\Z)", "", page, flags=re.S)
+    page = re.sub(r"<(script|style)\b[^>]*>.*?(</\1\s*>|\Z)", "", page, flags=re.S | re.I)
+    out = []
+    for tag in re.finditer(r"<a(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", page, flags=re.I):
+        attrs = re.findall(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+))?""", tag.group(1))
+        href = None
+        for name, value in attrs:
+            if name.lower() == "href":
+                href = html.unescape(value[1:-1] if value[:1] in "\"'" and value else value)
+        out.append(href)
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_links_match_a_regex_reading(spark, data_dir, scale):
+    from scrubline.plans import pages
+
+    folder = f"{data_dir}/{scale}"
+    got = {}
+    for r in pages.page_links(spark, folder).collect():
+        got.setdefault(r["page_id"], {})[r["pos"]] = r["href"]
+    fetched = pages.fetched_pages(spark, folder).collect()
+    for p in fetched:
+        want = _regex_hrefs(p["html"])
+        have = [got.get(p["page_id"], {})[i] for i in range(len(got.get(p["page_id"], {})))]
+        assert have == want, p["page_id"]

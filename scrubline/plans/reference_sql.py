@@ -331,7 +331,7 @@ FROM t JOIN ({CUSTOMER_DATETIMES}) d USING (customer_id)
 """
 
 # Query name to the SQL stating its result.
-ORACLE_SQL = {
+SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
     "purchase_report": STAGED_REPORT,
     "purchase_report_first_seen": FIRST_SEEN_REPORT,

@@ -54,15 +54,20 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
 def _append_new_lines(target: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = batch.dropDuplicates(LINE_KEY)
-        # The loads in one micro-batch are few (bounded by the files per batch),
-        # so the committed lines are read only from those loads' partitions.
-        loads = [r["load_id"] for r in lines.select("load_id").distinct().collect()]
-        loaded = read_cleaned(spark, target).where(F.col("load_id").isin(loads)).select(*LINE_KEY)
-        new = lines.join(loaded, LINE_KEY, "left_anti")
-        new.select(*[c.split()[0] for c in CLEANED_SCHEMA.split(", ")]).write.mode("append").partitionBy(
-            "load_id"
-        ).parquet(target)
+        # Copies of a line are identical, so a distinct keeps each line once
+        # (a hash aggregate). The batch is kept for the two actions below.
+        lines = batch.distinct().persist()
+        try:
+            # The loads in one micro-batch are few (bounded by the files per
+            # batch), so committed lines are read only from their partitions.
+            loads = [r["load_id"] for r in lines.select("load_id").distinct().collect()]
+            loaded = read_cleaned(spark, target).where(F.col("load_id").isin(loads)).select(*LINE_KEY)
+            new = lines.join(loaded, LINE_KEY, "left_anti")
+            new.select(*[c.split()[0] for c in CLEANED_SCHEMA.split(", ")]).write.mode("append").partitionBy(
+                "load_id"
+            ).parquet(target)
+        finally:
+            lines.unpersist()
 
     return append
 

@@ -330,6 +330,14 @@ SELECT t.customer_id,
 FROM t JOIN ({CUSTOMER_DATETIMES}) d USING (customer_id)
 """
 
+WEATHER_MONTHLY = f"""
+SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS n_days,
+       avg(tmax) AS mean_tmax, avg(tmin) AS mean_tmin, max(tmax) AS max_tmax, min(tmin) AS min_tmin,
+       CAST(sum(prcp) AS BIGINT) AS total_prcp, count(prcp) AS n_prcp_days
+FROM ({WEATHER_DAILY_WIDE}) d
+GROUP BY station_id, month
+"""
+
 # Query name to the SQL stating its result.
 SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -382,6 +390,7 @@ SQL_BY_JOB = {
     "customer_csv_export": CUSTOMER_CSV_TEXT,
     "purchase_late_rows": LATE_ROWS,
     "customer_clean": CUSTOMER_NORMALIZED,
+    "weather_monthly_summary": WEATHER_MONTHLY,
     "exchange_load": EXCHANGE_RECORDS,
     "exchange_latest_snapshot": EXCHANGE_LATEST,
 }

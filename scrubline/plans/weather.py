@@ -115,6 +115,29 @@ def quality_summary(obs: DataFrame) -> DataFrame:
     )
 
 
+def monthly_summary(daily: DataFrame) -> DataFrame:
+    """Per station and month, from the daily table: days observed, temperature means and extremes, precipitation.
+
+    Temperatures stay in tenths of a degree and precipitation in tenths of a
+    millimetre, as observed; means are of the days that have a value.
+    """
+    month = F.trunc("obs_date", "month")
+    return daily.groupBy("station_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("tmax").alias("mean_tmax"),
+        F.avg("tmin").alias("mean_tmin"),
+        F.max("tmax").alias("max_tmax"),
+        F.min("tmin").alias("min_tmin"),
+        F.sum("prcp").alias("total_prcp"),
+        F.count("prcp").alias("n_prcp_days"),
+    )
+
+
+def weather_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly temperature and precipitation figures per station, from the latest daily values."""
+    return monthly_summary(daily_wide(observations(spark, folder)))
+
+
 def weather_daily_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Observation lines turned into one row per station and day."""
     return daily_wide(observations(spark, folder))

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, deduplication, aggregates, quality rules and versioned tables."""

@@ -1,0 +1 @@
+"""Jobs: one function of (spark, tables_folder) per job."""

@@ -14,7 +14,7 @@ from scrubline.functions import parse, text
 from scrubline.operators import dedup, quality
 from scrubline.operators.tables import Table
 from scrubline.session import run_database, run_folder
-from scrubline.sources import csv_files
+from scrubline.sources import csv_files, jdbc
 from scrubline.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ("customer_id", "zipcode", "city", "state_code", "datetime_created", "datetime_updated")
@@ -72,6 +72,34 @@ def copy_customers(spark: SparkSession, source: DataFrame, database: str) -> Tab
     return target
 
 
+def copy_from_database(
+    spark: SparkSession,
+    url: str,
+    source_table: str,
+    database: str,
+    key_range: tuple[int, int] | None = None,
+    partitions: int = 1,
+    properties: dict[str, str] | None = None,
+) -> Table:
+    """Copy an operational customer table read over JDBC into ``customers`` of ``database``.
+
+    With ``key_range`` (lowest and highest customer_id) the read is split
+    into ``partitions`` parallel range queries on customer_id.
+    """
+    lower, upper = key_range if key_range else (None, None)
+    source = jdbc.read_jdbc_table(
+        spark,
+        url,
+        source_table,
+        key="customer_id" if key_range else None,
+        lower=lower,
+        upper=upper,
+        partitions=partitions,
+        properties=properties,
+    )
+    return copy_customers(spark, source.select(*CUSTOMER_COLUMNS), database)
+
+
 def customer_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the operational customer extract into the analytic customer table."""
     target = copy_customers(spark, accounts(spark, folder), run_database(spark, "customer_copy"))

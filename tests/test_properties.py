@@ -105,3 +105,66 @@ def test_staged_report_matches_python(spark, rows):
     )
     got = [tuple(r) for r in purchases.staged_report(purchases.clean_rows(df)).collect()]
     assert_same_rows(got, _staged_report(rows))
+
+
+def _upper_bound_group(age):
+    if age is None:
+        return None
+    for hi, label in ((30, "18-30"), (40, "31-40"), (50, "41-50"), (60, "51-60")):
+        if age <= hi:
+            return label
+    return "61-70"
+
+
+def _range_group(age, fallback):
+    ranges = [("18-30", 18, 30), ("31-40", 31, 40), ("41-50", 41, 50), ("51-60", 51, 60)]
+    if fallback != "61-70":
+        ranges.append(("61-70", 61, 70))
+    for label, lo, hi in ranges:
+        if age is not None and lo <= age <= hi:
+            return label
+    return fallback
+
+
+def _interval(age):
+    for lo, hi in ((18, 30), (31, 40), (41, 50), (51, 60), (61, 70)):
+        if age is not None and lo <= age <= hi:
+            return f"[{lo}, {hi}]"
+    return None
+
+
+def _gender_rules(g):
+    keep = {"Female": "0", "Male": "1"}.get(g, g)
+    null = {"Female": 0, "Male": 1}.get(g)
+    default = 0 if g == "Female" else 1
+    return keep, null, default
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-5, 135)), min_size=1, max_size=60),
+    st.lists(st.sampled_from(["Female", "Male", "male", "FEMALE", " Female", "Male ", "F", "", None]), min_size=1,
+             max_size=20),
+)
+def test_buckets_and_recodes_match_python(spark, ages, genders):
+    from scrubline.functions import recode
+
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "i int, age int")
+    got = df.select(
+        "i", "age",
+        recode.age_group_upper_bounds("age"), recode.age_group_ranges("age"),
+        recode.age_group_ranges("age", "UnknownAge"), recode.age_interval("age"),
+    ).orderBy("i").collect()
+    for r in got:
+        a = r["age"]
+        assert tuple(r[2:]) == (_upper_bound_group(a), _range_group(a, "61-70"), _range_group(a, "UnknownAge"),
+                                _interval(a))
+    gdf = spark.createDataFrame([(i, g) for i, g in enumerate(genders)], "i int, gender string")
+    got = gdf.select(
+        "i", "gender",
+        recode.recode_or_keep("gender", recode.GENDER_CODES),
+        recode.recode_or_null("gender", recode.GENDER_CODES),
+        recode.recode_or_default("gender", "Female", 0, 1),
+    ).orderBy("i").collect()
+    for r in got:
+        assert tuple(r[2:]) == _gender_rules(r["gender"])

@@ -176,6 +176,20 @@ def purchase_report(spark: SparkSession, folder: str) -> DataFrame:
     return staged_report(clean_rows(purchase_rows(spark, folder)))
 
 
+def daily_totals(cleaned: DataFrame) -> DataFrame:
+    """Per purchase date (null is a date of its own): purchases, total and mean amount."""
+    return cleaned.groupBy("purchase_date").agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum("purchase_amount").alias("total_amount"),
+        aggregates.exact_mean(F.sum("purchase_amount"), F.count("purchase_amount")).alias("avg_amount"),
+    )
+
+
+def purchase_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, total and mean amount per purchase date over the staged-clean rows."""
+    return daily_totals(clean_rows(purchase_rows(spark, folder)))
+
+
 def clean_first_seen(spark: SparkSession, raw: DataFrame, database: str) -> Table:
     """First-seen clean of ``raw`` into ``purchases_cleaned`` of ``database``, with its reports.
 

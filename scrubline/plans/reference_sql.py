@@ -338,6 +338,13 @@ FROM ({WEATHER_DAILY_WIDE}) d
 GROUP BY station_id, month
 """
 
+DAILY_TOTALS = f"""
+SELECT purchase_date, count(*) AS n_purchases, CAST(sum(purchase_amount) AS DECIMAL(22,2)) AS total_amount,
+       CAST(sum(purchase_amount) AS DOUBLE) / count(purchase_amount) AS avg_amount
+FROM ({STAGED_CLEAN_ROWS}) k
+GROUP BY purchase_date
+"""
+
 # Query name to the SQL stating its result.
 SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -391,6 +398,7 @@ SQL_BY_JOB = {
     "purchase_late_rows": LATE_ROWS,
     "customer_clean": CUSTOMER_NORMALIZED,
     "weather_monthly_summary": WEATHER_MONTHLY,
+    "purchase_daily_totals": DAILY_TOTALS,
     "exchange_load": EXCHANGE_RECORDS,
     "exchange_latest_snapshot": EXCHANGE_LATEST,
 }

@@ -13,7 +13,7 @@ def _norm(v):
             return ("nan",)
         return ("f", float(f"{v:.9g}"))
     if isinstance(v, Decimal):
-        return ("d", v.normalize() if v == v.to_integral_value() else v.normalize())
+        return ("d", v.normalize())
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if isinstance(v, dict):

@@ -51,7 +51,12 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CLEANED_SCHEMA).parquet(target).select(*columns)
 
 
-def _append_new_lines(target: str):
+def append_new_lines(target: str):
+    """The micro-batch sink: append the batch's lines that ``target`` does not hold yet.
+
+    Applying the same batch again (a replay after a failure) appends nothing.
+    """
+
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Copies of a line are identical, so a distinct keeps each line once
@@ -92,7 +97,7 @@ def start_ingest(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = (
         clean_row_rules(stream)
-        .writeStream.foreachBatch(_append_new_lines(target))
+        .writeStream.foreachBatch(append_new_lines(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -73,3 +73,15 @@ def test_latest_stream_ignores_late_older_responses(spark):
     assert counts["invalid_envelopes"] == 1
     batch = exchange_latest.latest_records(newer.unionByName(older))
     assert {r["id"]: r["name"] for r in batch.collect()} == got
+
+
+def test_replayed_micro_batch_loads_nothing_twice(spark):
+    target = _folder() + "/target"
+    spark.createDataFrame([], purchase_ingest.CLEANED_SCHEMA).write.partitionBy("load_id").parquet(target)
+    batch = purchase_ingest.clean_row_rules(edge_rows(spark))
+    sink = purchase_ingest.append_new_lines(target)
+    sink(batch, 0)
+    sink(batch, 0)
+    loaded = purchase_ingest.read_cleaned(spark, target)
+    keys = [(r["load_id"], r["line_no"]) for r in loaded.collect()]
+    assert len(keys) == len(set(keys)) == batch.count()

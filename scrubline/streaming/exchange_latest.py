@@ -43,7 +43,9 @@ def latest_records(responses: DataFrame) -> DataFrame:
     return latest.select("id", "r.response_id", "r.requested_at", *[f"r.{c}" for c in fields])
 
 
-def _write_epoch(target: str):
+def write_epoch(target: str):
+    """The micro-batch sink: write the complete snapshot into the folder of its epoch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed epoch has the same content; an existing epoch folder is left as it is.
         batch.select(*SNAPSHOT_COLUMNS).write.mode("ignore").parquet(f"{target}/epoch={batch_id:012d}")
@@ -59,7 +61,7 @@ def start_latest(
     writer = (
         latest_records(stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(_write_epoch(target))
+        .foreachBatch(write_epoch(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

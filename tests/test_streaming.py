@@ -85,3 +85,14 @@ def test_replayed_micro_batch_loads_nothing_twice(spark):
     loaded = purchase_ingest.read_cleaned(spark, target)
     keys = [(r["load_id"], r["line_no"]) for r in loaded.collect()]
     assert len(keys) == len(set(keys)) == batch.count()
+
+
+def test_replayed_snapshot_epoch_keeps_one_copy(spark):
+    target = _folder() + "/snap"
+    responses = _responses(spark, [(1, "2025-01-01 00:00:00", "/x", 200, _body(("a", "A"), ("b", "B")))])
+    snapshot = exchange_latest.latest_records(responses)
+    sink = exchange_latest.write_epoch(target)
+    sink(snapshot, 0)
+    sink(snapshot, 0)
+    got = sorted(r["id"] for r in exchange_latest.read_snapshot(spark, target).collect())
+    assert got == ["a", "b"]

@@ -53,12 +53,12 @@ def envelope(body: Column) -> Column:
 
 
 def with_envelopes(responses: DataFrame) -> DataFrame:
-    """Add ``_env``, the parsed envelope of each status-200 body (null otherwise).
+    """Successful responses with ``_env``, the parsed envelope of the body.
 
-    Parse once with this, then both count invalid bodies and unnest records.
+    The status filter reaches the scan. Parse once with this, then both
+    count invalid bodies and unnest records.
     """
-    ok = F.col("status_code").eqNullSafe(200)
-    return responses.withColumn("_env", F.when(ok, envelope(F.col("body"))))
+    return succeeded(responses).withColumn("_env", envelope(F.col("body")))
 
 
 def records_of(enveloped: DataFrame) -> DataFrame:
@@ -96,8 +96,8 @@ def typed_records(raw: DataFrame) -> DataFrame:
 
 
 def invalid_envelope_count() -> Column:
-    """Aggregate over :func:`with_envelopes` output: status-200 bodies that are not an envelope with a data array."""
-    return F.count_if(F.col("status_code").eqNullSafe(200) & F.col("_env.data").isNull())
+    """Aggregate over :func:`with_envelopes` output: bodies that are not an envelope with a data array."""
+    return F.count_if(F.col("_env.data").isNull())
 
 
 def invalid_envelopes(responses: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def latest_records(responses: DataFrame) -> DataFrame:
     observed = api.with_envelopes(responses).observe(
         METRICS_NAME,
         api.invalid_envelope_count().alias("invalid_envelopes"),
-        F.count(F.lit(1)).alias("responses"),
+        F.count(F.lit(1)).alias("successful_responses"),
     )
     records = api.typed_records(api.records_of(observed))
     fields = [c for c in SNAPSHOT_COLUMNS if c not in ("id", "response_id", "requested_at")]

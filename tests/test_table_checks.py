@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 from decimal import Decimal
@@ -171,3 +172,53 @@ def test_page_links_match_a_regex_reading(spark, data_dir, scale):
         want = _regex_hrefs(p["html"])
         have = [got.get(p["page_id"], {})[i] for i in range(len(got.get(p["page_id"], {})))]
         assert have == want, p["page_id"]
+
+
+def _python_typed(line):
+    """The typed-load rules in plain Python: a tuple of typed fields, or None when the line is invalid."""
+    import re
+
+    fields = next(csv.reader([line]))
+    if len(fields) != 6:
+        return None
+    cid, name, age, gender, amount, day = fields
+    cid, age, amount, day = cid.strip(" "), age.strip(" "), amount.strip(" "), day.strip(" ")
+    if not re.fullmatch(r"[+-]?\d+", cid) or not -(2**63) <= int(cid) < 2**63:
+        return None
+    if age and (not re.fullmatch(r"[+-]?\d+", age) or not -(2**31) <= int(age) < 2**31):
+        return None
+    if amount and not re.fullmatch(r"-?\d{1,10}(\.\d{1,2})?", amount):
+        return None
+    parsed_day = None
+    if day:
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", day):
+            return None
+        try:
+            parsed_day = dt.date.fromisoformat(day)
+        except ValueError:
+            return None
+    return (
+        int(cid),
+        name or None,
+        int(age) if age else None,
+        gender or None,
+        Decimal(amount).quantize(Decimal("0.01")) if amount else None,
+        parsed_day,
+    )
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_typed_load_matches_python_rules(spark, data_dir, scale):
+    lines = spark.read.parquet(f"{data_dir}/{scale}/purchase_csv_lines.parquet")
+    expected = {}
+    for r in lines.collect():
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if r["line_no"] == 1 or text == "":
+            continue
+        expected[(r["file_name"], r["line_no"])] = _python_typed(text)
+    load = csv_lines.typed_records(lines)
+    got = {(r["file_name"], r["line_no"]): tuple(r)[2:] for r in load.valid.collect()}
+    got.update({(r["file_name"], r["line_no"]): None for r in load.invalid.collect()})
+    assert got.keys() == expected.keys()
+    diff = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
+    assert not diff, diff[:5]

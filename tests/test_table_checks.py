@@ -222,3 +222,19 @@ def test_typed_load_matches_python_rules(spark, data_dir, scale):
     assert got.keys() == expected.keys()
     diff = [(k, got[k], expected[k]) for k in expected if got[k] != expected[k]]
     assert not diff, diff[:5]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_batch_loads_on_tables_follow_the_sequential_rule(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    keys = {r["customer_id"] for r in spark.read.parquet(f"{folder}/customer_accounts.parquet").collect()}
+    updates = spark.read.parquet(f"{folder}/customer_account_updates.parquet").collect()
+    expected = {}
+    for batch in sorted({r["batch_id"] for r in updates}):
+        ids = [r["customer_id"] for r in updates if r["batch_id"] == batch]
+        ok = None not in ids and len(set(ids)) == len(ids) and not set(ids) & keys
+        if ok:
+            keys |= set(ids)
+        expected[batch] = (len(ids), ok)
+    got = {r["batch_id"]: (r["n_rows"], r["loaded"]) for r in customers.customer_batch_load_unique(spark, folder).collect()}
+    assert got == expected

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from scrubline.sources import api_responses as api
 from scrubline.streaming import exchange_latest, purchase_ingest
 from tests.edge_rows import SCHEMA, edge_rows
 

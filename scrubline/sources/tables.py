@@ -6,6 +6,7 @@ always an argument.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+INPUT_TABLES = (
+    "purchase_rows",
+    "purchase_csv_lines",
+    "customer_accounts",
+    "customer_account_updates",
+    "weather_obs",
+    "exchange_responses",
+    "scraped_pages",
+)
+"""The input tables the jobs read."""
+
+
+def register_tables(spark: SparkSession, folder: str, names=INPUT_TABLES) -> list[str]:
+    """Register each input table as a temporary view of the same name, for ``spark.sql``.
+
+    Returns the names registered; tables missing from the folder are skipped.
+    """
+    registered = []
+    for name in names:
+        try:
+            read_table(spark, folder, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        registered.append(name)
+    return registered
+
+
 PURCHASE_COLUMNS = (
     "customer_id",
     "customer_name",

@@ -25,3 +25,15 @@ def test_runs_get_their_own_folders_and_databases(spark):
     assert a != b and a.startswith(session.tables_dir(spark) + "/export/run-")
     db = session.run_database(spark, "My-Job")
     assert db.startswith("my_job_") and spark.catalog.databaseExists(db)
+
+
+def test_input_tables_as_sql_views(spark, data_dir):
+    from scrubline.plans import purchases
+    from scrubline.sources.tables import INPUT_TABLES, register_tables
+
+    assert register_tables(spark, f"{data_dir}/sf0.001") == list(INPUT_TABLES)
+    by_sql = spark.sql(
+        "SELECT gender, SUM(purchase_amount) AS total_amount FROM purchase_rows GROUP BY gender"
+    ).collect()
+    by_job = purchases.total_by_gender(spark, f"{data_dir}/sf0.001").collect()
+    assert sorted(map(tuple, by_sql), key=repr) == sorted(map(tuple, by_job), key=repr)

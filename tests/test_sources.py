@@ -104,3 +104,19 @@ def test_station_files_keep_null_and_empty(spark):
     table = Table(spark, run_database(spark, "station_test"), "weather").create(weather.WEATHER_SCHEMA)
     weather.load_station_files(table, f"{folder}/*.csv.gz")
     assert sorted(tuple(r) for r in table.read().collect()) == sorted(rows, key=lambda r: r[3])
+
+
+def test_first_lines_of_each_station_file(spark):
+    from scrubline.plans import weather
+
+    rows = [("S1", "20240101", "TMAX", 1, None, None, None, None, n) for n in (1, 99_999, 100_000, 100_000, 100_001)]
+    rows += [("S2", "20240101", "TMIN", 2, None, None, None, None, 5)]
+    obs = spark.createDataFrame(
+        rows,
+        "station_id string, obs_date string, element string, value int, m_flag string, q_flag string, "
+        "s_flag string, obs_time string, line_no bigint",
+    )
+    got = sorted((r["id"], r["line_no"]) for r in weather.first_lines(obs).collect())
+    assert got == [("S1", 1), ("S1", 99_999), ("S1", 100_000), ("S1", 100_000), ("S2", 5)]
+    assert weather.first_lines(obs).columns == [
+        "id", "date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time", "line_no"]

@@ -169,3 +169,9 @@ def test_mean_rounds_half_away_from_zero(spark):
     ).withColumn("gender", F.lit("x"))
     got = {r["bucket"]: r["value"] for r in purchases.raw_report(df).where("report = 'avg_by_age_group'").collect()}
     assert got == {"UnknownAge": Decimal("0.01"), "61-70": Decimal("-0.01")}
+
+
+def test_gate_passes_clean_input(rows):
+    rules = [quality.is_complete("line_no"), quality.is_unique("line_no")]
+    verdict = quality.require_passing(quality.validate(rows, rules, "c")).first()
+    assert (verdict["failed_rules"], verdict["passed"]) == (0, True)

@@ -120,3 +120,16 @@ def test_first_lines_of_each_station_file(spark):
     assert got == [("S1", 1), ("S1", 99_999), ("S1", 100_000), ("S1", 100_000), ("S2", 5)]
     assert weather.first_lines(obs).columns == [
         "id", "date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time", "line_no"]
+
+
+def test_station_files_keep_quoted_text(spark):
+    from scrubline.plans import weather
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stations"
+    # Made-up flag values with separators and quotes.
+    rows = [("S9", "20240102", "PRCP", 0, "a,b", 'q"x', " s ", "0700")]
+    df = spark.createDataFrame(rows, weather.WEATHER_SCHEMA)
+    df.write.csv(folder, compression="gzip", escape='"', nullValue="", emptyValue='""',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = [tuple(r) for r in weather.read_station_files(spark, f"{folder}/*.csv.gz").collect()]
+    assert got == rows

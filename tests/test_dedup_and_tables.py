@@ -101,3 +101,13 @@ def test_failed_replace_leaves_previous_version(spark):
     assert [r["id"] for r in spark.table(table.view).collect()] == [1]
     table.append(spark.createDataFrame([(2,)], "id bigint"))
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2]
+
+
+def test_strict_append_rejects_bad_values_and_loose_append_nulls_them(spark):
+    table = Table(spark, run_database(spark, "conform_test"), "t").create("id bigint, n int")
+    bad = spark.createDataFrame([("1", "x")], "a string, b string")
+    if spark.conf.get("spark.sql.ansi.enabled") == "true":
+        with pytest.raises(Exception):
+            table.conform(bad, by_position=True).collect()
+    table.append(bad, by_position=True, strict=False)
+    assert [tuple(r) for r in table.read().collect()] == [(1, None)]

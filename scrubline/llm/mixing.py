@@ -156,5 +156,5 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rate of every document for a corpus of mostly general text: doc_id, n_tokens, p, rate."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labelled = labelled_domains(docs, read_table(spark, folder, "labels"))
-    rated = mix(docs.withColumn("_text", F.col("text")).drop("_text"), labelled)
+    rated = mix(docs, labelled)
     return rated.select("doc_id", "n_tokens", "p", "rate")

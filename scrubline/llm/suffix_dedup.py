@@ -100,20 +100,18 @@ def _encoded(texts: pd.Series) -> list[bytes]:
     return [t.encode("utf-8", "surrogatepass") for t in texts.fillna("")]
 
 
-def _repeated_anchors(texts: DataFrame) -> DataFrame:
-    """Per text, the anchors whose next 64 bytes start elsewhere too: id, text_hash, places."""
+def _repeated_starts(texts: DataFrame) -> DataFrame:
+    """Hashes of the 64 bytes after each text's anchors, where they stand at several anchors: id, text_hash, starts."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             table = anchors(_encoded(batch["text"]))
-            rows = table.pop("row").to_numpy()
-            yield pd.concat([batch[["id", "text_hash"]].iloc[rows].reset_index(drop=True), table], axis=1)
+            rows = table["row"].to_numpy()
+            yield batch[["id", "text_hash"]].iloc[rows].assign(start=table["start"].to_numpy())
 
-    schema = "id long, text_hash long, at long, first long, last long, start long"
-    every = stored(texts.mapInPandas(find, schema), "anchors")
+    every = stored(texts.mapInPandas(find, "id long, text_hash long, start long"), "anchors")
     repeated = every.groupBy("start").count().where("count > 1").select("start")
-    place = F.struct("at", "first", "last", "start")
-    return every.join(repeated, "start").groupBy("id", "text_hash").agg(F.collect_set(place).alias("places"))
+    return every.join(repeated, "start").groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
 
 
 Suffix = tuple[bytes, bytes, int, int, int]
@@ -121,7 +119,7 @@ Suffix = tuple[bytes, bytes, int, int, int]
 
 
 def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.DataFrame]:
-    """Sort the suffixes at the given places; one row per run and merge, and the passages that repeat within a run."""
+    """Sort the suffixes at anchors with repeated starts; one row per run and merge, and the passages that repeat within a run."""
     pending: dict[int, list[Suffix]] = {}
     size = 0
 
@@ -147,11 +145,16 @@ def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Da
         return pd.DataFrame(rows, columns=["merge", "shared", "rest", "left", "id", "text_hash", "at", "begin", "stop"])
 
     for batch in batches:
-        for text, doc, text_hash, places in zip(_encoded(batch["text"]), batch["id"], batch["text_hash"], batch["places"]):
-            for p in places:
-                right, left = text[p["at"] : p["last"] + WINDOW], text[p["first"] : p["at"]]
-                pending.setdefault(p["start"] % merges, []).append((right, left, doc, text_hash, p["at"]))
-            size += len(places)
+        texts = _encoded(batch["text"])
+        table = anchors(texts)
+        ends = np.searchsorted(table["row"], np.arange(len(texts) + 1))
+        keys = zip(texts, batch["id"], batch["text_hash"], batch["starts"], ends, ends[1:])
+        for text, doc, text_hash, starts, begin, end in keys:
+            own = table.iloc[begin:end]
+            own = own[np.isin(own["start"], starts)]
+            for at, first, last, start in zip(*(own[c].tolist() for c in ("at", "first", "last", "start"))):
+                pending.setdefault(start % merges, []).append((text[at : last + WINDOW], text[first:at], doc, text_hash, at))
+            size += len(own)
             if size >= RUN_SUFFIXES:
                 yield flush()
                 size = 0
@@ -278,13 +281,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     Both are sorted lists of byte offsets; passages may overlap.
     """
     texts = _keyed(docs.select("doc_id", "text").where(F.octet_length("text") >= WINDOW)).select("id", "text_hash", "text")
-    places = stored(_repeated_anchors(texts), "repeated-anchors")
-    merges = max(1, (places.agg(F.sum(F.size("places"))).first()[0] or 0) // MERGE_SUFFIXES)
+    starts = stored(_repeated_starts(texts), "repeated-starts")
+    merges = max(1, (starts.agg(F.sum(F.size("starts"))).first()[0] or 0) // MERGE_SUFFIXES)
     schema = (
         "merge long, shared array<int>, rest array<binary>, left array<binary>, id array<long>, text_hash array<long>,"
         "at array<int>, begin array<long>, stop array<long>"
     )
-    runs = texts.join(places, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)
+    runs = texts.join(starts, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)
     runs = stored(runs, "suffix-runs")
     spans = "id long, text_hash long, begin long, stop long"
     between = runs.where("merge IS NOT NULL").drop("begin", "stop").groupBy("merge").applyInPandas(_merged, spans)

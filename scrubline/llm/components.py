@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = _fingerprint(links)
     while True:
         both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
-        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        # Stored, so that the join deals both sides out anew and Spark can split a node with many neighbours.
+        least = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "least-neighbours")
         pulled = both.join(least, "node").select("other", "least").union(least.select("node", "least"))
         links = stored(ordered(pulled, "other", "least").distinct(), "links")
         before, state = state, _fingerprint(links)

@@ -68,7 +68,9 @@ def _clouds(sets: DataFrame) -> DataFrame:
     """Sets that share a band, directly or through others: node, cloud."""
     banded = sets.select("node", F.posexplode("bands").alias("band", "value"))
     first = banded.groupBy("band", "value").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    pairs = banded.join(first.where("first < last").drop("last"), ["band", "value"]).where("node <> first")
+    # Stored, so that the join deals both sides out anew and Spark can split a band that many sets share.
+    first = stored(first.where("first < last").drop("last"), "shared-bands")
+    pairs = banded.join(first, ["band", "value"]).where("node <> first")
     return connected_components(pairs.select("node", "first")).withColumnRenamed("root", "cloud")
 
 

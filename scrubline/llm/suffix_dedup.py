@@ -110,7 +110,8 @@ def _repeated_starts(texts: DataFrame) -> DataFrame:
             yield batch[["id", "text_hash"]].iloc[rows].assign(start=table["start"].to_numpy())
 
     every = stored(texts.mapInPandas(find, "id long, text_hash long, start long"), "anchors")
-    repeated = every.groupBy("start").count().where("count > 1").select("start")
+    # Stored, so that the join deals both sides out anew and Spark can split a start that many texts have.
+    repeated = stored(every.groupBy("start").count().where("count > 1").select("start"), "repeated-starts")
     return every.join(repeated, "start").groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
 
 
@@ -281,7 +282,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     Both are sorted lists of byte offsets; passages may overlap.
     """
     texts = _keyed(docs.select("doc_id", "text").where(F.octet_length("text") >= WINDOW)).select("id", "text_hash", "text")
-    starts = stored(_repeated_starts(texts), "repeated-starts")
+    starts = stored(_repeated_starts(texts), "starts-by-text")
     merges = max(1, (starts.agg(F.sum(F.size("starts"))).first()[0] or 0) // MERGE_SUFFIXES)
     schema = (
         "merge long, shared array<int>, rest array<binary>, left array<binary>, id array<long>, text_hash array<long>,"

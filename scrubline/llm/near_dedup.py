@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.components import connected_components
 from scrubline.llm.shingles import mix, shingle_sets
-from scrubline.llm.storage import stored
+from scrubline.llm.storage import narrowed, stored
 from scrubline.llm.superminhash import signatures
 from scrubline.sources.tables import read_table
 
@@ -115,8 +115,8 @@ def links_within(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray],
 
 def _links(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) of ``members``: node, text_hash, cloud, blocks, block, visits, known."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    known = members.join(texts.withColumnRenamed("doc_id", "node"), ["node", "text_hash"])
+    texts = narrowed(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node")
+    known = members.join(texts.withColumn("text_hash", F.xxhash64("text")), ["node", "text_hash"])
     elsewhere = F.when(F.col("visits"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     dealt = known.withColumn("at", F.explode(elsewhere)).withColumn("native", F.col("at") == F.col("block"))
     # Small clouds share a task call; large ones have several.
@@ -171,7 +171,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     rest = stored(large.join(main, "cloud").withColumn("visits", F.col("known") != F.col("main")).drop("main"), "clouds")
     if rest.where("visits").limit(1).count():
         touched = rest.where("visits").select("cloud").distinct()
-        late = _links(rest.join(touched, "cloud", "left_semi"), docs, shingle_words, percent)
+        late = _links(stored(rest.join(touched, "cloud", "left_semi"), "clouds"), docs, shingle_words, percent)
         groups = connected_components(groups.toDF("a", "b").union(links).union(late))
 
     roots = groups.withColumnRenamed("root", "component")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.merge_sort import common_prefix, front_code, merge_runs
 from scrubline.llm.shingles import mix
-from scrubline.llm.storage import stored
+from scrubline.llm.storage import narrowed, stored
 from scrubline.sources.tables import read_table
 
 WINDOW, START = 200, 64
@@ -288,7 +288,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         "merge long, shared array<int>, rest array<binary>, left array<binary>, id array<long>, text_hash array<long>,"
         "at array<int>, begin array<long>, stop array<long>"
     )
-    runs = texts.join(starts, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)
+    runs = narrowed(texts, starts.select("id"), "id").join(starts, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)
     runs = stored(runs, "suffix-runs")
     spans = "id long, text_hash long, begin long, stop long"
     between = runs.where("merge IS NOT NULL").drop("begin", "stop").groupBy("merge").applyInPandas(_merged, spans)

@@ -14,8 +14,6 @@ what is still outside of that group. So no link is lost, and no pairs are listed
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +30,8 @@ BANDS, BAND_ROWS = 28, 5
 """Sets with a similarity of 0.8 share none of the 28 bands once in 60,000 times."""
 BLOCK_SHINGLES = 1 << 16
 """A cloud with more shingles in all is dealt out to several tasks."""
+SKETCHED_TEXTS = 500
+"""Texts whose sets are in memory together."""
 PIVOTS = 32
 """Members with which all of a large cloud is compared at first."""
 
@@ -43,23 +43,25 @@ def _encoded(texts: pd.Series) -> list[bytes]:
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, set_a and set_b (a 128-bit digest of the set) and bands."""
 
+    def sketch_some(texts: pd.Series) -> pd.DataFrame:
+        sets = shingle_sets(_encoded(texts), shingle_words)
+        rows = signatures(sets, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
+        bands = np.zeros(rows.shape[:2], np.uint64)
+        for k in range(BAND_ROWS):
+            bands = mix(bands * np.uint64(3) + rows[:, :, k])
+        digest = lambda seed: np.array([mix(s ^ np.uint64(seed)).sum(dtype=np.uint64) for s in sets], np.uint64)
+        return pd.DataFrame(
+            {
+                "n_shingles": np.array([len(s) for s in sets], np.int64),
+                "set_a": digest(1).view(np.int64),
+                "set_b": digest(2).view(np.int64),
+                "bands": list(bands.view(np.int64)),
+            }
+        )
+
     @F.pandas_udf("n_shingles long, set_a long, set_b long, bands array<long>")
-    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            sets = shingle_sets(_encoded(texts), shingle_words)
-            rows = signatures(sets, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-            bands = np.zeros(rows.shape[:2], np.uint64)
-            for k in range(BAND_ROWS):
-                bands = mix(bands * np.uint64(3) + rows[:, :, k])
-            digest = lambda seed: np.array([mix(s ^ np.uint64(seed)).sum(dtype=np.uint64) for s in sets], np.uint64)
-            yield pd.DataFrame(
-                {
-                    "n_shingles": np.array([len(s) for s in sets], np.int64),
-                    "set_a": digest(1).view(np.int64),
-                    "set_b": digest(2).view(np.int64),
-                    "bands": list(bands.view(np.int64)),
-                }
-            )
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([sketch_some(texts[i : i + SKETCHED_TEXTS]) for i in range(0, max(1, len(texts)), SKETCHED_TEXTS)])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*")
 

@@ -6,7 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 """Texts are hashed in groups of about so many bytes."""
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 

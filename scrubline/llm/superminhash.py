@@ -14,7 +14,7 @@ import numpy as np
 
 from scrubline.llm.shingles import mix
 
-GROUP = 1 << 18
+GROUP = 1 << 16
 """Elements that are worked on together; bounds the table of their visiting orders."""
 _RANK_BITS = np.uint64(48)
 

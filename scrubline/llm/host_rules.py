@@ -79,7 +79,7 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = stored(text_statistics(docs).drop("base_failed", "host_rate", "kept").withColumn("base_failed", failed), "text-statistics")
     hosts = judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("_host"))
-    hosts = hosts.agg(F.count("*").alias("n"), F.count_if("base_failed").alias("bad"))
+    hosts = stored(hosts.agg(F.count("*").alias("n"), F.count_if("base_failed").alias("bad")), "hosts")
     prior = hosts.agg(F.avg(F.col("bad") / F.col("n")).alias("mean"), F.var_samp(F.col("bad") / F.col("n")).alias("var"))
     bad, good = beta_prior(*prior.first())
     rates = hosts.select("_host", ((F.col("bad") + bad) / (F.col("n") + bad + good)).alias("host_rate"))

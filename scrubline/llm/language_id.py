@@ -136,7 +136,7 @@ def learned_prototypes(docs: DataFrame, sample_rows: int = TRAINING_DOCUMENTS) -
     """Prototypes from at most ``sample_rows`` labelled documents, none of them held out."""
     labelled = docs.where(F.col("lang").isNotNull() & (id_remainder("doc_id", 5) != 0))
     chosen = bounded_sample(labelled.select("doc_id"), sample_rows)
-    return fit_prototypes(labelled.join(chosen.distinct(), "doc_id", "left_semi"))
+    return fit_prototypes(labelled.join(F.broadcast(chosen.distinct()), "doc_id", "left_semi"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

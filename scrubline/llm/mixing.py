@@ -149,7 +149,7 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAI
     """Texts of at most ``sample_rows`` labelled documents with their domain: toxic, noisy (poor quality) or general."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "noisy").when(F.col("quality") == 1, "general")
     known = labels.select("doc_id", domain.alias("domain")).dropna()
-    return docs.select("doc_id", "text").join(bounded_sample(known, sample_rows), "doc_id").select("text", "domain")
+    return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, sample_rows)), "doc_id").select("text", "domain")
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ HALF = 32
 """Filter positions in half a chunk."""
 HALF_BYTES = STRIDE * HALF
 BLOCK = HALF_BYTES * 4096
-TRAINING_DOCUMENTS, TRAINING_BYTES = 4_000, 20_000
+TRAINING_DOCUMENTS, TRAINING_BYTES = 3_000, 20_000
 """The training sample: at most so many documents, each of at most so many bytes."""
 
 Weights = dict[str, np.ndarray]
@@ -106,7 +106,7 @@ def _probability(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 0.01) -> Weights:
+def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, batch: int = 32, rate: float = 0.01) -> Weights:
     """Weights fitted with Adam to labels 0 and 1, both classes weighing the same in sum."""
     rng = np.random.default_rng(11)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
@@ -158,7 +158,7 @@ def learned_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAIN
     chosen = bounded_sample(usable.select("doc_id", "quality"), sample_rows)
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
     # The ids may repeat in either table, so the second limit keeps the bound.
-    rows = short.join(chosen, "doc_id").orderBy("doc_id", "quality").limit(sample_rows).collect()
+    rows = short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "quality").limit(sample_rows).collect()
     return train([r["text"].encode("utf-8", "surrogatepass") for r in rows], np.array([r["quality"] for r in rows]))
 
 

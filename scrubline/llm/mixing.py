@@ -21,11 +21,11 @@ from scrubline.sources.tables import read_table
 
 BUCKETS = 4096
 """Words are counted by hash in so many buckets."""
-EVIDENCE_WORDS = 100
+EVIDENCE_WORDS = 400
 """A longer text counts as so many words of evidence, which keeps long documents from being certain."""
 TRAINING_DOCUMENTS = 20_000
 ROUNDS, TOLERANCE = 25, 1e-4
-TARGETS = {"general": 0.92, "noisy": 0.06, "toxic": 0.02}
+TARGETS = {"general": 0.87, "noisy": 0.07, "toxic": 0.06}
 """Target share of each domain in the corpus's tokens."""
 
 

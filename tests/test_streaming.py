@@ -84,12 +84,23 @@ def test_replayed_micro_batch_loads_nothing_twice(spark):
     assert len(keys) == len(set(keys)) == batch.count()
 
 
-def test_replayed_snapshot_epoch_keeps_one_copy(spark):
+def test_replay_after_an_interrupted_write_keeps_every_exchange(spark):
     target = _folder() + "/snap"
-    responses = _responses(spark, [(1, "2025-01-01 00:00:00", "/x", 200, _body(("a", "A"), ("b", "B")))])
-    snapshot = exchange_latest.latest_records(responses)
-    sink = exchange_latest.write_epoch(target)
-    sink(snapshot, 0)
-    sink(snapshot, 0)
-    got = sorted(r["id"] for r in exchange_latest.read_snapshot(spark, target).collect())
-    assert got == ["a", "b"]
+    spark.createDataFrame([], exchange_latest.LOG_SCHEMA).write.parquet(f"{target}/log")
+    sink = exchange_latest.merge_batch(target)
+    sink(_responses(spark, [(1, "2025-01-01 00:00:00", "/x", 200, _body(("a", "A"), ("b", "B")))]), 0)
+    # A stopped write leaves a folder that the log does not name.
+    exchange_latest.read_snapshot(spark, target).limit(1).write.parquet(f"{target}/snapshots/batch-000000000001-stopped")
+    second = _responses(spark, [(2, "2025-01-02 00:00:00", "/x", 200, _body(("b", "B2"), ("c", "C"))), (3, "2025-01-02 00:00:00", "/x", 200, "{")])
+    sink(second, 1)
+    sink(second, 1)
+    got = {r["id"]: r["name"] for r in exchange_latest.read_snapshot(spark, target).collect()}
+    assert got == {"a": "A", "b": "B2", "c": "C"}
+
+
+def test_invalid_bodies_of_many_batches_are_all_counted(spark):
+    base = _folder()
+    bad = _responses(spark, [(i, "2025-01-01 00:00:00", "/x", 200, "{") for i in range(105)])
+    bad.repartitionByRange(105, "response_id").write.parquet(f"{base}/landing")
+    counts = exchange_latest.process_available(spark, f"{base}/landing", bad.schema.toDDL(), f"{base}/snap", f"{base}/ckpt", 1)
+    assert counts == {"invalid_envelopes": 105}

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from scrubline.functions.columns import ColumnOrName, col
 
 # 'yyyy-MM-dd HH:mm:ss', with a space or a 'T' between date and time.
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 # 'yyyy-MM-dd'.
-_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # 'yyyyMMdd'.
-_COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})$"
+_COMPACT_DATE = r"^(\d{4})(\d{2})(\d{2})\z"
 # An optionally signed integer.
-_INTEGER = r"^[+-]?\d+$"
+_INTEGER = r"^[+-]?\d+\z"
 # Digits with an optional '-', at most ten integer digits and at most two decimals.
-_AMOUNT = r"^-?\d{1,10}(\.\d{1,2})?$"
+_AMOUNT = r"^-?\d{1,10}(\.\d{1,2})?\z"
 
 
 def _part(c: Column, pattern: str, i: int) -> Column:

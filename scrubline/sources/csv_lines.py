@@ -31,9 +31,10 @@ PURCHASE_HEADER = ("Customer_ID", "Customer_Name", "Age", "Gender", "Purchase_Am
 # end of the line, or else all text up to the next comma. Every field starts at
 # the line start or right after a comma, so the fields joined by commas give
 # back the line.
-_FIELD = r'(?<=^|,)(?:"(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# Possessive repeats keep no places to return to, so a field may be of any length.
+_FIELD = r'(?<=^|,)(?:"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 # A whole quoted field.
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -57,7 +58,7 @@ def normalized_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``text`` next to file_name and line_no.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return lines.select("file_name", "line_no", text.alias("text"))
 
@@ -72,12 +73,15 @@ def text_records(lines: DataFrame, columns: Sequence[str] = PURCHASE_HEADER) ->
 
     Fields are found by their name in the file's own header; an empty field
     is '', a field missing at the end of the line is null, extra fields are
-    dropped. Nothing is trimmed or converted.
+    dropped. Nothing is trimmed or converted. A file with data but no header
+    line fails the read, since its fields have no names.
     """
     norm = normalized_lines(lines)
     headers = norm.where(F.col("line_no") == 1).select("file_name", parse_fields("text").alias("_header"))
     records = _data_lines(lines).select("file_name", "line_no", parse_fields("text").alias("_fields"))
-    joined = records.join(headers, "file_name")
+    missing = F.raise_error(F.concat(F.lit("no header line in "), F.coalesce("file_name", F.lit("a file without a name"))))
+    joined = records.join(headers, "file_name", "left")
+    joined = joined.withColumn("_header", F.coalesce("_header", missing.cast("array<string>")))
     return joined.select(
         "file_name",
         "line_no",

@@ -6,12 +6,14 @@ DELETE, DROP COLUMN or overwriting a table while reading it. A
 (``<name>__v<n>``) and exposes them through the view ``<name>``. A change
 that rewrites rows writes a complete new version first and then repoints the
 view, so a failed step leaves the previous version readable, and readers
-never see a half-written table. Only versions written by the same object are
-dropped.
+never see a half-written table. The version before the last change stays for
+queries that still read it; older ones are dropped if the same object wrote
+them. A new object continues with the table that it finds in the catalog.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,7 @@ class Table:
         self.spark = spark
         self.database = database
         self.name = name
-        self.version = 0
+        self.version = self._found_version()
         self._owned: list[str] = []
 
     # -- naming -----------------------------------------------------------
@@ -48,6 +50,23 @@ class Table:
         """Fully qualified name of the version table the view points at."""
         return self._version_name(self.version)
 
+    def _found_version(self) -> int:
+        """Version that the view in the catalog points at; 0 if there is no such table."""
+        if not self.spark.catalog.tableExists(self.view):
+            return 0
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.view}").where("col_name = 'View Text'").first()
+        found = re.search(r"__v(\d+)`?$", described["data_type"]) if described else None
+        if not found:
+            raise ValueError(f"{self.view} exists but is not a versioned table")
+        return int(found[1])
+
+    def _next_version(self) -> int:
+        """The next number without a table, which a step that failed may have left."""
+        version = self.version + 1
+        while self.spark.catalog.tableExists(self._version_name(version)):
+            version += 1
+        return version
+
     # -- reading ----------------------------------------------------------
     def read(self) -> DataFrame:
         return self.spark.table(self.view)
@@ -63,7 +82,7 @@ class Table:
     def create(self, schema: T.StructType | str) -> Table:
         """Create an empty table with ``schema`` (drops nothing that exists)."""
         ddl = schema if isinstance(schema, str) else schema.toDDL()
-        self.version += 1
+        self.version = self._next_version()
         self.spark.sql(f"CREATE TABLE {self.current} ({ddl}) USING parquet")
         self._owned.append(self.current)
         self._point_view_at(self.current)
@@ -72,18 +91,18 @@ class Table:
     def replace(self, df: DataFrame) -> Table:
         """Replace the content with ``df``, which may read this table.
 
-        The new version is written in full before the view moves to it; only
-        then is the previous version, written by this object, dropped.
+        The new version is written in full before the view moves to it. The
+        previous one stays until the next change.
         """
-        previous = self.current if self.version else None
-        target = self._version_name(self.version + 1)
+        previous, version = self.current, self._next_version()
+        target = self._version_name(version)
         df.write.format("parquet").saveAsTable(target)
-        self.version += 1
+        self.version = version
         self._owned.append(target)
         self._point_view_at(target)
-        if previous in self._owned:
-            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
-            self._owned.remove(previous)
+        for old in [t for t in self._owned if t not in (previous, target)]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+            self._owned.remove(old)
         return self
 
     def truncate(self) -> Table:

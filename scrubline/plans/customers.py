@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import parse, text
 from scrubline.operators import dedup, quality
 from scrubline.operators.tables import Table
-from scrubline.session import run_database, run_folder
+from scrubline.session import checkpoint_dir, run_database, run_folder
 from scrubline.sources import csv_files, jdbc
 from scrubline.sources.tables import read_table
 
@@ -205,69 +205,52 @@ def customer_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def batch_checks(existing_keys: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per batch: n_rows, whether it is valid on its own, and its keys clashing with later batches.
+def batch_checks(existing_keys: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Per batch: n_rows and whether it is valid on its own.
 
-    A batch is valid on its own when its keys are non-null, none repeats
-    within it, and none is already in ``existing_keys``. ``earlier`` lists the
-    other valid batches that share a key with it and come before it. Work is
-    two aggregations and one join over the batch rows; the result has one row
-    per batch.
+    ``per_key`` has the number of rows, n, per batch_id and customer_id. A
+    batch is valid on its own when its keys are non-null, none repeats within
+    it, and none is already in ``existing_keys``.
     """
-    per_key = batches.groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_key.join(existing_keys.select("customer_id").withColumn("_exists", F.lit(True)), "customer_id", "left")
-    per_batch = per_key.groupBy("batch_id").agg(
-        F.sum("n").alias("n_rows"),
-        (
-            (F.count_if(F.col("customer_id").isNull()) == 0)
-            & (F.count_if(F.col("n") > 1) == 0)
-            & (F.count_if(F.col("_exists").isNotNull()) == 0)
-        ).alias("valid"),
-    )
-    candidates = per_key.join(per_batch.where("valid").select("batch_id"), "batch_id", "left_semi")
-    sharing = candidates.groupBy("customer_id").agg(F.collect_set("batch_id").alias("_batches"))
-    earlier = (
-        candidates.join(sharing.where(F.size("_batches") > 1), "customer_id")
-        .select("batch_id", F.filter("_batches", lambda b: b < F.col("batch_id")).alias("_earlier"))
-        .groupBy("batch_id")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_earlier")))).alias("earlier"))
-    )
-    return per_batch.join(earlier, "batch_id", "left").select(
-        "batch_id", "n_rows", "valid", F.coalesce("earlier", F.array().cast("array<bigint>")).alias("earlier")
-    )
+    known = per_key.join(existing_keys.select("customer_id").distinct().withColumn("_exists", F.lit(True)), "customer_id", "left")
+    fault = F.col("customer_id").isNull() | (F.col("n") > 1) | F.col("_exists").isNotNull()
+    return known.groupBy("batch_id").agg(F.sum("n").alias("n_rows"), (F.count_if(fault) == 0).alias("valid"))
 
 
-def accepted_batches(summary) -> dict[int, bool]:
-    """Decide batches in ascending batch_id: a valid batch loads unless an earlier loaded batch shares a key.
+def accepted_batches(keys: DataFrame) -> DataFrame:
+    """Batches of ``keys`` (batch_id, customer_id) that load: those that share no key with an earlier one that loads.
 
-    Runs on the driver over the collected per-batch summary (one small row
-    per batch, never the batch rows).
+    In every round, the open batches that come first for all of their keys
+    load, and the open batches that share a key with them are rejected. Only
+    counts reach the driver.
     """
-    loaded: dict[int, bool] = {}
-    for row in sorted(summary, key=lambda r: r["batch_id"]):
-        ok = bool(row["valid"]) and not any(loaded.get(b, False) for b in row["earlier"])
-        loaded[row["batch_id"]] = ok
-    return loaded
+    checkpoint_dir(keys.sparkSession)  # makes sure that there is one
+    open_keys = keys.checkpoint()
+    accepted = open_keys.select("batch_id").limit(0)
+    while open_keys.limit(1).count():
+        first = open_keys.groupBy("customer_id").agg(F.min("batch_id").alias("_first"))
+        leads = open_keys.join(first, "customer_id").groupBy("batch_id").agg(F.bool_and(F.col("batch_id") == F.col("_first")).alias("_leads"))
+        loads = leads.where("_leads").select("batch_id").checkpoint()
+        taken = open_keys.join(loads, "batch_id", "left_semi").select("customer_id")
+        decided = open_keys.join(taken, "customer_id", "left_semi").select("batch_id").distinct()
+        open_keys = open_keys.join(decided, "batch_id", "left_anti").checkpoint()
+        accepted = accepted.union(loads)
+    return accepted
 
 
 def load_batches_unique(table: Table, batches: DataFrame) -> DataFrame:
     """Append every batch that keeps the key unique; return (batch_id, n_rows, loaded).
 
     A batch loads whole or not at all: any null, repeated or existing key
-    (including keys of earlier loaded batches) rejects it. The per-batch
-    summary is computed once; the result is built from it.
+    (including keys of earlier loaded batches) rejects it.
     """
-    spark = batches.sparkSession
-    summary = batch_checks(table.read(), batches).orderBy("batch_id").collect()
-    decision = accepted_batches(summary)
-    accepted = [b for b, ok in decision.items() if ok]
-    if accepted:
-        keep = spark.createDataFrame([(b,) for b in accepted], "batch_id bigint")
-        table.append(batches.join(keep, "batch_id", "left_semi").select(*table.read().columns))
-    return spark.createDataFrame(
-        [(r["batch_id"], r["n_rows"], decision[r["batch_id"]]) for r in summary],
-        "batch_id bigint, n_rows bigint, loaded boolean",
-    )
+    checkpoint_dir(batches.sparkSession)
+    per_key = batches.groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    checked = batch_checks(table.read(), per_key).checkpoint()
+    loads = accepted_batches(per_key.join(checked.where("valid"), "batch_id", "left_semi").select("batch_id", "customer_id"))
+    table.append(batches.join(loads, "batch_id", "left_semi").select(*table.read().columns))
+    loaded = checked.join(loads.withColumn("_loaded", F.lit(True)), "batch_id", "left")
+    return loaded.select("batch_id", "n_rows", F.coalesce("_loaded", F.lit(False)).alias("loaded"))
 
 
 def customer_batch_load_unique(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,15 +43,15 @@ def mean_by_declared_groups(
     """Mean per declared group, every group listed in declared order, empty ones null.
 
     The declared groups are a fixed, small list, so their table is built
-    from literals and joined to the aggregate (which has at most as many rows).
+    from literals; rows of other groups are left out before the aggregate.
     """
     spark = df.sparkSession
     declared = spark.createDataFrame(
         [(i + 1, g) for i, g in enumerate(groups)], "group_order int, " + f"`{key}` string"
     )
-    means = mean_by(df.where(F.col(key).isNotNull()), key, value, name)
+    means = mean_by(df.where(F.col(key).isin(list(groups))), key, value, name)
     return (
-        declared.join(F.broadcast(means), on=key, how="left")
+        declared.join(means, on=key, how="left")
         .select("group_order", key, name)
         .orderBy("group_order")
     )

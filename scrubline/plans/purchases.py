@@ -135,6 +135,18 @@ def first_seen_report(rows: DataFrame) -> DataFrame:
     return _report_rows(pair, F.col("s").cast("double"), aggregates.exact_mean("s", "n"))
 
 
+def rounded_mean(total: str, count: str) -> Column:
+    """``total / count`` in whole cents, half away from zero; null for no rows.
+
+    Integer division of the exact sum in cents rounds once, where a decimal
+    quotient would already be rounded before.
+    """
+    n = F.col(count).cast("decimal(19,0)")
+    cents = F.abs(F.col(total) * 100).cast("decimal(36,0)")
+    rounded = F.floor((2 * cents + n - F.pmod(2 * cents + n, 2 * n)) / (2 * n)).cast("decimal(18,0)")
+    return F.when(F.col(count) > 0, F.signum(total).cast("int") * rounded / 100)
+
+
 def raw_report(df: DataFrame) -> DataFrame:
     """Rounded totals per raw gender and rounded means with an 'UnknownAge' group, over raw rows.
 
@@ -144,7 +156,7 @@ def raw_report(df: DataFrame) -> DataFrame:
     pair = aggregates.totals_two_ways(
         df, F.col("gender"), recode.age_group_ranges("age", "UnknownAge"), "purchase_amount"
     )
-    mean = F.when(F.col("n") > 0, F.round(F.col("s") / F.col("n").cast("decimal(20,0)"), 2))
+    mean = rounded_mean("s", "n")
     rows = _report_rows(pair, F.round("s", 2).cast("decimal(18,2)"), mean.cast("decimal(18,2)"))
     return rows.orderBy(F.col("report").desc(), "bucket")
 
@@ -218,7 +230,9 @@ def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_report_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen report: totals per recoded gender and means over all five age groups."""
-    return first_seen_report(first_seen_rows(purchase_rows(spark, folder)))
+    # Only what the report and the file order need goes through the deduplication.
+    rows = purchase_rows(spark, folder).select("customer_id", "age", "gender", "purchase_amount", *FILE_ORDER)
+    return first_seen_report(first_seen_rows(rows))
 
 
 def purchase_report_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scrubline.operators import dedup
 from scrubline.operators.tables import Table
@@ -69,6 +70,34 @@ def exchange_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def rank_history(listings: DataFrame) -> DataFrame:
+    """Each listing with its exchange's rank in the listing before, and the change since.
+
+    ``listings`` has one row per id and response: id, response_id,
+    requested_at, rank. A few exchanges can have very long histories, so the
+    rows are put in order per exchange and month; the first of a month takes
+    over the last rank of the month before it that has listings.
+    """
+    dated = listings.withColumn("_month", F.date_format("requested_at", "yyyy-MM"))
+    order = ["requested_at", "response_id"]
+    # A struct tells a listing without a rank from no listing.
+    rank = F.struct("rank")
+    own = dated.withColumn("_before", F.lag(rank).over(Window.partitionBy("id", "_month").orderBy(*order)))
+    months = dated.groupBy("id", "_month").agg(F.max(F.struct(*order, "rank")).alias("_last"))
+    carried = F.lag(F.struct("_last.rank")).over(Window.partitionBy("id").orderBy("_month")).alias("_carried")
+    joined = own.join(months.select("id", "_month", carried), ["id", "_month"])
+    return joined.select(
+        "id", "response_id", "requested_at", "rank", F.coalesce("_before", "_carried")["rank"].alias("previous_rank")
+    ).withColumn("rank_change", F.col("rank").cast("bigint") - F.col("previous_rank"))
+
+
+def exchange_rank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exchange's rank from response to response, with the change since its previous listing."""
+    records = api.typed_records(api.raw_records(responses(spark, folder))).where(F.col("id").isNotNull())
+    listed = records.groupBy("id", "response_id", "requested_at").agg(F.max(F.struct("pos", "rank")).alias("r"))
+    return rank_history(listed.select("id", "response_id", "requested_at", "r.rank"))
+
+
 def exchange_append_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Append API records by column position, casting each value to the table's type.
 

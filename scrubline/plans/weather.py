@@ -118,8 +118,8 @@ def quality_summary(obs: DataFrame) -> DataFrame:
 def monthly_summary(daily: DataFrame) -> DataFrame:
     """Per station and month, from the daily table: days observed, temperature means and extremes, precipitation.
 
-    Temperatures stay in tenths of a degree and precipitation in tenths of a
-    millimetre, as observed; means are of the days that have a value.
+    Temperatures stay in tenths of a degree and precipitation in millimetres,
+    as observed; means are of the days that have a value.
     """
     month = F.trunc("obs_date", "month")
     return daily.groupBy("station_id", month.alias("month")).agg(

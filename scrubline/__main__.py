@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.plans import customers, exchanges, pages, purchase_files, purchase_tables, purchases, weather
+from scrubline.plans import customers, exchanges, pages, purchase_files, purchase_tables, purchase_totals, purchases, weather
 
-_MODULES = (purchases, purchase_tables, purchase_files, customers, weather, exchanges, pages)
+_MODULES = (purchases, purchase_tables, purchase_totals, purchase_files, customers, weather, exchanges, pages)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

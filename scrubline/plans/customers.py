@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scrubline.functions import parse, text
 from scrubline.operators import dedup, quality
@@ -200,6 +201,39 @@ def customer_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CHANGE_FIELDS = ("zipcode", "city", "state_code", "datetime_created")
+
+
+def change_log(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per customer, the versions that the update batches brought in, with the fields that each one changed.
+
+    A batch offers its latest row of a customer (an unreadable time is the
+    oldest; tied rows are decided by their content). The offer becomes a
+    version unless it is older than a version before it. ``current`` holds the
+    rows from before the first batch. A customer has at most one row per batch
+    when the versions are put in order.
+    """
+    time = parse.parse_datetime_text("datetime_updated").alias("datetime_updated")
+    offers = updates.groupBy("customer_id", "batch_id").agg(F.max(F.struct(time, *CHANGE_FIELDS)).alias("o"))
+    before = current.select("customer_id", F.lit(None).cast("bigint").alias("batch_id"), time, *CHANGE_FIELDS)
+    history = before.unionByName(offers.select("customer_id", "batch_id", "o.*"))
+    order = Window.partitionBy("customer_id").orderBy("batch_id")  # the null of the first row comes first
+    newest = F.max("datetime_updated").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    versions = history.withColumn("_newest", newest).where("_newest IS NULL OR datetime_updated >= _newest")
+    changed = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c)) for c in CHANGE_FIELDS]
+    numbered = versions.withColumns(
+        {"version_no": F.count("batch_id").over(order).cast("int"), "changed_fields": F.concat_ws(",", *changed)}
+    )
+    return numbered.where("batch_id IS NOT NULL").select(
+        "customer_id", "version_no", "batch_id", *CHANGE_FIELDS, "datetime_updated", "changed_fields"
+    )
+
+
+def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a customer that the update extracts brought in."""
+    return change_log(accounts(spark, folder), account_updates(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Keyed batch loads
 # ---------------------------------------------------------------------------

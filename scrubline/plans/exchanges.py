@@ -98,6 +98,34 @@ def exchange_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     return rank_history(listed.select("id", "response_id", "requested_at", "r.rank"))
 
 
+def field_profile(raw: DataFrame) -> DataFrame:
+    """Which fields the records of successful responses carry, with which JSON types, and since when.
+
+    Records are counted per set of fields and types first. Such sets are as
+    few as the formats that the API has had, so completing them with the
+    fields that they lack is cheap.
+    """
+    formats = api.record_formats(raw).groupBy("types").agg(
+        F.count(F.lit(1)).alias("n"), F.min("requested_at").alias("first"), F.max("requested_at").alias("last")
+    )
+    every_field = F.array_distinct(F.flatten(F.collect_set(F.col("types.field")).over(Window.partitionBy())))
+    lacking = F.transform(
+        F.array_except("every_field", F.col("types.field")),
+        lambda f: F.struct(f.alias("field"), F.lit("missing").alias("value_type")),
+    )
+    return (
+        formats.withColumn("every_field", every_field)
+        .select(F.inline(F.concat("types", lacking)), "n", "first", "last")
+        .groupBy("field", "value_type")
+        .agg(F.sum("n").alias("n_records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    )
+
+
+def exchange_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the API's records and their JSON types, to notice when the format drifts."""
+    return field_profile(responses(spark, folder))
+
+
 def exchange_append_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Append API records by column position, casting each value to the table's type.
 

@@ -345,6 +345,36 @@ FROM ({STAGED_CLEAN_ROWS}) k
 GROUP BY purchase_date
 """
 
+PURCHASE_TOTALS_PER_CUSTOMER = """
+SELECT customer_id, count(*) AS n_purchases, CAST(coalesce(sum(purchase_amount), 0) AS DECIMAL(22,2)) AS total_amount,
+       min(purchase_date) AS first_purchase, max(purchase_date) AS last_purchase
+FROM (SELECT DISTINCT * FROM purchase_rows) GROUP BY customer_id
+"""
+
+PURCHASE_TOTALS_PER_STATE = """
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month, upper(state_code) AS state_code,
+       count(*) AS n_purchases, count(DISTINCT p.customer_id) AS n_customers,
+       CAST(coalesce(sum(purchase_amount), 0) AS DECIMAL(22,2)) AS total_amount
+FROM (SELECT DISTINCT * FROM purchase_rows) p LEFT JOIN customer_accounts a ON a.customer_id = p.customer_id
+GROUP BY ALL
+"""
+
+# Every calendar day of each record, those without a value numbered in runs.
+WEATHER_SPELLS = """
+WITH latest AS (
+  SELECT station_id, element, strptime(obs_date, '%Y%m%d')::DATE AS day, arg_max(value, line_no) AS value
+  FROM weather_obs GROUP BY ALL
+), days AS (
+  SELECT station_id, element, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+  FROM latest GROUP BY station_id, element
+), missing AS (
+  SELECT d.*, d.day - CAST(row_number() OVER (PARTITION BY d.station_id, d.element ORDER BY d.day) AS INTEGER) AS run
+  FROM days d LEFT JOIN latest l USING (station_id, element, day) WHERE coalesce(l.value, -9999) = -9999
+)
+SELECT station_id, element, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days
+FROM missing GROUP BY station_id, element, run
+"""
+
 # Query name to the SQL stating its result.
 SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
@@ -401,4 +431,7 @@ SQL_BY_JOB = {
     "purchase_daily_totals": DAILY_TOTALS,
     "exchange_load": EXCHANGE_RECORDS,
     "exchange_latest_snapshot": EXCHANGE_LATEST,
+    "customer_purchase_totals": PURCHASE_TOTALS_PER_CUSTOMER,
+    "purchase_totals_by_state": PURCHASE_TOTALS_PER_STATE,
+    "weather_missing_spells": WEATHER_SPELLS,
 }

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scrubline.functions import packing, parse
 from scrubline.operators.tables import Table
@@ -115,6 +116,38 @@ def quality_summary(obs: DataFrame) -> DataFrame:
     )
 
 
+def missing_spells(obs: DataFrame) -> DataFrame:
+    """Unbroken runs of days without a value, per station and element.
+
+    A record runs from its first to its last day with a line. The runs are
+    the gaps between days with a value; the days just outside the record
+    close the gaps at its ends. A record has one row per day when its days are
+    put in order.
+    """
+    latest = obs.groupBy("station_id", "element", parse.parse_compact_date("obs_date").alias("day")).agg(
+        packing.unpack_low(F.max(packing.pack_pair("line_no", "value"))).alias("value")
+    )
+    ends = latest.groupBy("station_id", "element").agg(
+        F.array(F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)).alias("days")
+    )
+    known = latest.where(F.col("value") != MISSING).select("station_id", "element", "day")
+    days = known.union(ends.select("station_id", "element", F.explode("days")))
+    before = F.lag("day").over(Window.partitionBy("station_id", "element").orderBy("day"))
+    gaps = days.withColumn("n_days", F.date_diff("day", before) - 1).where("n_days > 0")
+    return gaps.select(
+        "station_id",
+        "element",
+        F.date_sub("day", F.col("n_days")).alias("first_day"),
+        F.date_sub("day", 1).alias("last_day"),
+        "n_days",
+    )
+
+
+def weather_missing_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in each station's record, per element."""
+    return missing_spells(observations(spark, folder))
+
+
 def monthly_summary(daily: DataFrame) -> DataFrame:
     """Per station and month, from the daily table: days observed, temperature means and extremes, precipitation.
 

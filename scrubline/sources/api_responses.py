@@ -73,6 +73,43 @@ def raw_records(responses: DataFrame) -> DataFrame:
     return records_of(with_envelopes(responses))
 
 
+# First word of Spark's name for a JSON value's type, and the JSON type that it stands for.
+JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
+
+def record_formats(responses: DataFrame) -> DataFrame:
+    """One row per record of each successful response: requested_at and ``types``.
+
+    ``types`` lists the record's fields, known to the record schema or not,
+    with their JSON types, in order of name. If a record repeats a field, its
+    last value counts. Elements that are not JSON objects are no records.
+    """
+    texts = succeeded(responses).select(
+        "requested_at", F.explode(F.from_json("body", "data array<string>")["data"]).alias("_text")
+    )
+    fields = texts.select("requested_at", F.map_entries(F.from_json("_text", "map<string, variant>")).alias("_fields"))
+    names = F.col("_fields.key")
+    last = F.filter("_fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))
+    json_types = F.create_map(*[F.lit(t) for pair in JSON_TYPES.items() for t in pair])
+    types = F.transform(
+        last,
+        lambda f: F.struct(
+            f["key"].alias("field"),
+            json_types[F.regexp_extract(F.schema_of_variant(f["value"]), "^[A-Z]+", 0)].alias("value_type"),
+        ),
+    )
+    return fields.where("_fields IS NOT NULL").select("requested_at", F.array_sort(types).alias("types"))
+
+
 def typed_records(raw: DataFrame) -> DataFrame:
     """Records converted to the exchanges table's types.
 

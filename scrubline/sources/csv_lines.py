@@ -179,6 +179,12 @@ def first_invalid(load: TypedLoad):
     return load.invalid.agg(F.min(F.struct("file_name", "line_no", "reason")).alias("f")).first()["f"]
 
 
+def first_invalid_per_file(load: TypedLoad) -> DataFrame:
+    """(file_name, line_no, reason) of the first invalid line of every file that has one."""
+    first = load.invalid.groupBy("file_name").agg(F.min(F.struct("line_no", "reason")).alias("f"))
+    return first.select("file_name", "f.*")
+
+
 def strict_rows(load: TypedLoad) -> DataFrame:
     """Typed rows of a load that must be all valid: any invalid line fails the job.
 

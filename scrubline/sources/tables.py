@@ -18,6 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 INPUT_TABLES = (
     "purchase_rows",
     "purchase_csv_lines",
+    "purchase_delivery_lines",
     "customer_accounts",
     "customer_account_updates",
     "weather_obs",

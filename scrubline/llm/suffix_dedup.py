@@ -16,6 +16,7 @@ right and to the left of the anchor, tell which windows occur twice.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -119,6 +120,19 @@ Suffix = tuple[bytes, bytes, int, int, int]
 """What stands right and left of an anchor, the text's id and text_hash, and the anchor's place; -1 as place: already decided."""
 
 
+def packed(parts: list[bytes]) -> bytes:
+    """Strings in one compressed piece, since runs are mostly text; undone by :func:`unpacked`."""
+    lengths = np.array([len(p) for p in parts], np.int32)
+    return zlib.compress(lengths.tobytes() + b"".join(parts), 1)
+
+
+def unpacked(data: bytes, n: int) -> list[bytes]:
+    """The ``n`` strings of a compressed piece."""
+    raw = zlib.decompress(data)
+    ends = (4 * n + np.cumsum(np.frombuffer(raw, np.int32, n), dtype=np.int64)).tolist()
+    return [raw[a:b] for a, b in zip([4 * n, *ends], ends)]
+
+
 def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.DataFrame]:
     """Sort the suffixes at anchors with repeated starts; one row per run and merge, and the passages that repeat within a run."""
     pending: dict[int, list[Suffix]] = {}
@@ -137,7 +151,7 @@ def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Da
                     kept.append(x)
             shared, rest = front_code([x[0] for x in kept])
             left, ids, hashes, at = (list(c) for c in list(zip(*kept))[1:])
-            rows.append((merge, shared, rest, left, ids, hashes, at, None, None))
+            rows.append((merge, shared, packed(rest), packed(left), ids, hashes, at, None, None))
             if doubles:
                 ids, hashes = [x[2] for x in doubles], [x[3] for x in doubles]
                 spans = [x[4] - len(x[1]) for x in doubles], [x[4] + len(x[0]) for x in doubles]
@@ -255,13 +269,14 @@ def _merged(runs: pd.DataFrame) -> pd.DataFrame:
         group.clear()
         shared.clear()
 
-    columns = {c: runs[c].tolist() for c in ("left", "id", "text_hash", "at")}
+    columns = {c: runs[c].tolist() for c in ("shared", "id", "text_hash", "at")}
+    rests, lefts = ([unpacked(p, len(s)) for p, s in zip(runs[c], columns["shared"])] for c in ("rest", "left"))
     least = 0
-    for run, k, right, n in merge_runs(list(zip(runs["shared"], runs["rest"]))):
+    for run, k, right, n in merge_runs(list(zip(columns["shared"], rests))):
         if n < START:
             finish()
         least = min(least, n) if group else n
-        pair = right, columns["left"][run][k]
+        pair = right, lefts[run][k]
         if pair not in group:
             group[pair] = []
             shared.append(least)
@@ -285,7 +300,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     starts = stored(_repeated_starts(texts), "starts-by-text")
     merges = max(1, (starts.agg(F.sum(F.size("starts"))).first()[0] or 0) // MERGE_SUFFIXES)
     schema = (
-        "merge long, shared array<int>, rest array<binary>, left array<binary>, id array<long>, text_hash array<long>,"
+        "merge long, shared array<int>, rest binary, left binary, id array<long>, text_hash array<long>,"
         "at array<int>, begin array<long>, stop array<long>"
     )
     runs = narrowed(texts, starts.select("id"), "id").join(starts, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)

@@ -75,3 +75,8 @@ def test_merge_equals_sorting():
 
 def test_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], DOCUMENTS + ", n_bytes string")).collect() == []
+
+
+def test_packed_strings_come_back():
+    for parts in ([], [b""], [b"a", b"", b"\xff" * 1000, b"bc"]):
+        assert suffix_dedup.unpacked(suffix_dedup.packed(parts), len(parts)) == parts

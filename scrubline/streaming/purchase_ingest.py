@@ -6,8 +6,9 @@ restart resumes after the last committed file. Every micro-batch is cleaned
 row by row and appended by ``foreachBatch`` after an anti-join against the
 target table on (load_id, line_no): a redelivered line, or a batch replayed
 after a failure between write and commit, is never loaded twice. The target
-is partitioned by load_id, and the anti-join reads only the partitions of the
-loads present in the batch. No unbounded streaming state is kept.
+is partitioned by load_id, and the anti-join lists and reads only the folders of
+the batch's own loads, so a batch costs the same however large the target has
+grown. No unbounded streaming state is kept.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ CLEANED_SCHEMA = (
     "load_id bigint, line_no int, customer_id bigint, first_name string, last_name string, age int, "
     "gender_binary int, purchase_amount decimal(12,2), purchase_date date"
 )
+COLUMNS = [c.split()[0] for c in CLEANED_SCHEMA.split(", ")]
 LINE_KEY = ["load_id", "line_no"]
 
 
@@ -47,8 +49,14 @@ def clean_row_rules(df: DataFrame) -> DataFrame:
 
 def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
     """The cleaned purchases table (empty before the first commit)."""
-    columns = [c.split()[0] for c in CLEANED_SCHEMA.split(", ")]
-    return spark.read.schema(CLEANED_SCHEMA).parquet(target).select(*columns)
+    return spark.read.schema(CLEANED_SCHEMA).parquet(target).select(*COLUMNS)
+
+
+def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Those of ``folders`` that exist, on any file system that Spark can read."""
+    settings = spark._jsc.hadoopConfiguration()
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(folder) for folder in folders]
+    return [folder for folder, path in zip(folders, paths) if path.getFileSystem(settings).exists(path)]
 
 
 def append_new_lines(target: str):
@@ -63,14 +71,16 @@ def append_new_lines(target: str):
         # (a hash aggregate). The batch is kept for the two actions below.
         lines = batch.distinct().persist()
         try:
-            # The loads in one micro-batch are few (bounded by the files per
-            # batch), so committed lines are read only from their partitions.
+            # A file holds lines of one load, so a micro-batch has at most as
+            # many loads as files. Only their folders are listed and read,
+            # however many loads the target holds.
             loads = [r["load_id"] for r in lines.select("load_id").distinct().collect()]
-            loaded = read_cleaned(spark, target).where(F.col("load_id").isin(loads)).select(*LINE_KEY)
-            new = lines.join(loaded, LINE_KEY, "left_anti")
-            new.select(*[c.split()[0] for c in CLEANED_SCHEMA.split(", ")]).write.mode("append").partitionBy(
-                "load_id"
-            ).parquet(target)
+            folders = _existing(spark, [f"{target}/load_id={load}" for load in loads])
+            new = lines
+            if folders:
+                loaded = spark.read.schema(CLEANED_SCHEMA).option("basePath", target).parquet(*folders)
+                new = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti")
+            new.select(*COLUMNS).write.mode("append").partitionBy("load_id").parquet(target)
         finally:
             lines.unpersist()
 

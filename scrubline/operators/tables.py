@@ -105,6 +105,15 @@ class Table:
             self._owned.remove(old)
         return self
 
+    def drop(self) -> None:
+        """Remove a table that this object made, such as one that staged rows for other tables."""
+        if self.current not in self._owned:
+            raise ValueError(f"{self.view} was not made here")
+        self.spark.sql(f"DROP VIEW {self.view}")
+        while self._owned:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._owned.pop()}")
+        self.version = 0
+
     def truncate(self) -> Table:
         """Empty the table and keep its schema."""
         self.spark.sql(f"TRUNCATE TABLE {self.current}")

@@ -40,7 +40,7 @@ def load_with_quarantine(spark: SparkSession, lines: DataFrame, database: str) -
     Lines are parsed once into the staging table ``parsed_lines``; from it,
     valid rows are appended to ``purchases``, invalid lines written to
     ``quarantine`` (file_name, line_no, line, reason) and per-file counts to
-    ``load_counts``.
+    ``load_counts``. The staging table is dropped at the end.
     """
     staged = Table(spark, database, "parsed_lines").replace(csv_lines.typed_records(lines).parsed)
     load = csv_lines.TypedLoad(staged.read())
@@ -48,6 +48,7 @@ def load_with_quarantine(spark: SparkSession, lines: DataFrame, database: str) -
     purchases.append(load.valid)
     Table(spark, database, "quarantine").replace(load.invalid)
     Table(spark, database, "load_counts").replace(csv_lines.load_counts(load))
+    staged.drop()
     return purchases
 
 

@@ -205,11 +205,12 @@ def purchase_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def clean_first_seen(spark: SparkSession, raw: DataFrame, database: str) -> Table:
     """First-seen clean of ``raw`` into ``purchases_cleaned`` of ``database``, with its reports.
 
-    The first row per customer is found once and written to ``first_rows``;
-    from it come ``discarded_duplicates`` (every discarded row),
+    The first row per customer is found once and staged in ``first_rows``,
+    which is dropped at the end; from it come ``discarded_duplicates`` (every discarded row),
     ``missing_age`` (kept rows whose age was missing) and the cleaned rows.
     """
-    kept = Table(spark, database, "first_rows").replace(first_seen_kept(raw)).read()
+    staged = Table(spark, database, "first_rows").replace(first_seen_kept(raw))
+    kept = staged.read()
     Table(spark, database, "discarded_duplicates").replace(
         dedup.discarded_by_keep_first(raw, ["customer_id"], FILE_ORDER, first_lines=kept)
     )
@@ -219,7 +220,9 @@ def clean_first_seen(spark: SparkSession, raw: DataFrame, database: str) -> Tabl
     cleaned = with_name_parts(first_seen_rules(kept), "first_rest").select(
         "customer_id", "first_name", "last_name", "age", "gender", "purchase_amount", "purchase_date"
     )
-    return Table(spark, database, "purchases_cleaned").replace(cleaned)
+    table = Table(spark, database, "purchases_cleaned").replace(cleaned)
+    staged.drop()
+    return table
 
 
 def clean_purchases_first_seen(spark: SparkSession, folder: str) -> DataFrame:

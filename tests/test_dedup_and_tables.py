@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubline.operators import dedup
 from scrubline.operators.tables import Table
+from scrubline.plans.purchase_files import load_with_quarantine
 from scrubline.session import run_database
 
 SCHEMA = "customer_id bigint, v string, load_id bigint, line_no int"
@@ -103,6 +104,21 @@ def test_failed_replace_leaves_previous_version(spark):
     assert sorted(r["id"] for r in table.read().collect()) == [1, 2]
 
 
+def test_staging_tables_are_dropped(spark):
+    database = run_database(spark, "drop_test")
+    table = Table(spark, database, "t").replace(spark.range(3))
+    with pytest.raises(ValueError):
+        Table(spark, database, "t").drop()
+    table.replace(table.read().where("id > 0")).drop()
+    assert not [r for r in spark.catalog.listTables(database) if not r.isTemporary]
+    assert table.replace(spark.range(2)).read().count() == 2
+
+    lines = [("f", 1, "Customer_ID,Customer_Name,Age,Gender,Purchase_Amount,Purchase_Date"), ("f", 2, "1,A B,30,Male,5.00,2024-01-02")]
+    load_with_quarantine(spark, spark.createDataFrame(lines, "file_name string, line_no int, line string"), database)
+    left = {r.name for r in spark.catalog.listTables(database)}
+    assert "quarantine" in left and not any(name.startswith("parsed_lines") for name in left)
+
+
 def test_strict_append_rejects_bad_values_and_loose_append_nulls_them(spark):
     table = Table(spark, run_database(spark, "conform_test"), "t").create("id bigint, n int")
     bad = spark.createDataFrame([("1", "x")], "a string, b string")

@@ -99,6 +99,8 @@ def links_within(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray],
         return x
 
     at_home = np.flatnonzero(native)
+    if not len(at_home):  # long texts can be fewer than the blocks of their cloud
+        return []
     flat = np.concatenate([sets[i] for i in at_home])
     sizes = np.array([len(sets[i]) for i in at_home])
     order = np.argsort(flat)

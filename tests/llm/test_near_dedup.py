@@ -63,6 +63,13 @@ def test_groups_match_all_pairs(spark, monkeypatch, block_shingles):
         assert found[i]["kept"] == (expected[i] == i)
 
 
+def test_long_copies_in_more_blocks_than_members(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 50)
+    text = " ".join(f"w{i}" for i in range(1000))
+    docs = spark.createDataFrame(document_rows([text, text + " x"]), DOCUMENTS)
+    assert {r["component_id"] for r in near_dedup.find_near_copies(docs).collect()} == {0}
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(10), 80)
     rows = [(1, text, None, None, 0), (1, text, None, None, 0), (2, text + " x", None, None, 0), (3, "", None, None, 0), (4, None, None, None, 0), (None, text, None, None, 0)]

@@ -8,8 +8,9 @@ groups, from which the one with the least id stays.
 Sets that share a band, directly or through others, form a cloud. A small
 cloud is compared completely in one task. A large one, such as thousands of
 copies of one page, is dealt out to many tasks and compared in two steps: all
-with a few members, which joins most of it to one group, and then all with
-what is still outside of that group. So no link is lost, and no pairs are listed.
+with a few members, which joins most of it to one group, and then what is still
+outside of that group with all that share a band with it. Both sides are dealt
+to blocks of bounded size, so no task grows with the cloud, and no pairs are listed.
 """
 
 from __future__ import annotations
@@ -118,27 +119,72 @@ def links_within(nodes: np.ndarray, groups: np.ndarray, sets: list[np.ndarray],
 
 
 def _links(members: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) of ``members``: node, text_hash, cloud, blocks, block, visits, known."""
+    """Confirmed links (a, b) of ``members``: node, text_hash, known and shares.
+
+    A share is a set of members to compare: share (its number), natives and
+    visitors (numbers of blocks) and visits. Each block of visitors meets each
+    block of natives in a group of its own.
+    """
     texts = narrowed(docs.select(F.col("doc_id").alias("node"), "text"), members.select("node"), "node")
     known = members.join(texts.withColumn("text_hash", F.xxhash64("text")), ["node", "text_hash"])
-    elsewhere = F.when(F.col("visits"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    dealt = known.withColumn("at", F.explode(elsewhere)).withColumn("native", F.col("at") == F.col("block"))
-    # Small clouds share a task call; large ones have several.
+    dealt = known.select("node", "known", "text", F.inline("shares"))
+    home = F.pmod(F.xxhash64("node"), F.col("natives")).cast("int")
+    away = F.pmod(F.xxhash64(F.lit("visitor"), "node"), F.col("visitors")).cast("int")
+    meeting = lambda i, j: F.struct(i.alias("at"), j.alias("guests"), (i == home).alias("native"), (F.col("visits") & (j == away)).alias("visiting"))
+    as_native = F.transform(F.sequence(F.lit(0), F.col("visitors") - 1), lambda j: meeting(home, j))
+    as_visitor = F.transform(F.filter(F.sequence(F.lit(0), F.col("natives") - 1), lambda i: F.col("visits") & (i != home)), lambda i: meeting(i, away))
+    dealt = dealt.select("node", "known", "text", "share", (F.col("natives") * F.col("visitors")).alias("n"), F.inline(F.concat(as_native, as_visitor)))
+    # Small shares are compared together in one task call; large ones have several.
     packs = max(16, dealt.sparkSession.sparkContext.defaultParallelism * 8)
-    key = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cloud"), F.lit(packs))).otherwise(F.xxhash64("cloud", "at"))
+    key = F.when(F.col("n") == 1, F.pmod(F.xxhash64("share"), F.lit(packs))).otherwise(F.xxhash64("share", "at", "guests"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
-        for _, own in group.groupby(["cloud", "at"]):
+        for _, own in group.groupby(["share", "at", "guests"]):
+            if not (own["native"].any() and own["visiting"].any()):
+                continue
             sets = shingle_sets(_encoded(own["text"]), shingle_words)
-            columns = (own[c].to_numpy() for c in ("native", "visits"))
+            columns = (own[c].to_numpy() for c in ("native", "visiting"))
             found += links_within(own["node"].to_numpy(), own["known"].to_numpy(), sets, *columns, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    columns = ["node", "cloud", "at", "native", "visits", "known", "text"]
+    columns = ["node", "share", "at", "guests", "native", "visiting", "known", "text"]
     return dealt.select(key.alias("key"), *columns).groupBy("key").applyInPandas(compare, "a long, b long")
 
 
+def _shares_outside(rest: DataFrame) -> DataFrame:
+    """Members with the shares that compare those who visit with all that can be similar to them.
+
+    ``rest``: node, text_hash, n_shingles, bands, cloud, known and visits. Only
+    sets that share a band can be similar, so each band value makes a share.
+    Where many values are common to the same members, the cloud as a whole is
+    one share instead, if fewer shingles are sent that way.
+    """
+    own = ["node", "text_hash", "n_shingles", "cloud", "known", "visits"]
+    whole = rest.select(*own, F.lit(-1).alias("band"), F.col("cloud").alias("value"))
+    every = whole.union(rest.select(*own, F.posexplode("bands").alias("band", "value")))
+    every = every.withColumn("share", F.xxhash64("cloud", "band", "value")).withColumn("banded", F.col("band") >= 0)
+    blocks = lambda shingles: F.ceil(F.col(shingles) / BLOCK_SHINGLES).cast("int")
+    sizes = (
+        every.groupBy("cloud", "banded", "share")
+        .agg(
+            F.sum("n_shingles").alias("all"),
+            F.sum(F.when(F.col("visits"), F.col("n_shingles"))).alias("visiting"),
+            F.min("known").alias("least"),
+            F.max("known").alias("most"),
+        )
+        .where("visiting > 0 AND least < most")
+        .withColumns({"natives": blocks("all"), "visitors": blocks("visiting")})
+    )
+    sizes = stored(sizes.select("cloud", "banded", "share", "all", "visiting", "natives", "visitors"), "share-sizes")
+    sent = F.col("all").cast("double") * F.col("visitors") + F.col("visiting").cast("double") * F.col("natives")
+    sums = sizes.groupBy("cloud").agg(*[F.coalesce(F.sum(F.when(F.col("banded") == b, sent)), F.lit(0.0)).alias(n) for b, n in ((True, "by_band"), (False, "as_whole"))])
+    chosen = sizes.join(sums, "cloud").where(F.col("banded") == (F.col("by_band") < F.col("as_whole")))
+    chosen = stored(chosen.select("share", "natives", "visitors"), "shares")
+    dealt = every.select("node", "text_hash", "known", "visits", "share").join(chosen, "share")
+    return dealt.groupBy("node", "text_hash", "known").agg(F.collect_list(F.struct("share", "natives", "visitors", "visits")).alias("shares"))
+
+
 def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of near-copies: doc_id, text_hash, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -159,23 +205,20 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 
     clouds = _clouds(sets).join(sets.select("node", "text_hash", "n_shingles"), "node")
     sizes = clouds.groupBy("cloud").agg(F.count("*").alias("size"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     chance = F.pmod(F.xxhash64(F.lit("pivot"), "node"), F.lit(1 << 20)) / float(1 << 20)
-    members = stored(
-        clouds.join(sizes, "cloud").select(
-            "node", "text_hash", "cloud", "blocks", block.alias("block"), ((F.col("blocks") == 1) | (chance * F.col("size") < PIVOTS)).alias("visits")
-        ),
-        "clouds",
-    )
+    visits = (F.col("blocks") == 1) | (chance * F.col("size") < PIVOTS)
+    share = F.struct(F.col("cloud").alias("share"), F.col("blocks").alias("natives"), F.lit(1).alias("visitors"), visits.alias("visits"))
+    members = stored(clouds.join(sizes, "cloud").select("node", "text_hash", "cloud", "blocks", F.array(share).alias("shares")), "clouds")
     links = stored(_links(members.withColumn("known", F.col("node")), docs, shingle_words, percent), "near-links")
     groups = connected_components(links)
 
-    large = members.where("blocks > 1").drop("visits").join(groups, "node", "left").withColumn("known", F.coalesce("root", "node")).drop("root")
+    large = members.where("blocks > 1").select("node", "cloud").join(groups, "node", "left").withColumn("known", F.coalesce("root", "node")).drop("root")
     main = large.groupBy("cloud", "known").count().groupBy("cloud").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
     rest = stored(large.join(main, "cloud").withColumn("visits", F.col("known") != F.col("main")).drop("main"), "clouds")
     if rest.where("visits").limit(1).count():
         touched = rest.where("visits").select("cloud").distinct()
-        late = _links(stored(rest.join(touched, "cloud", "left_semi"), "clouds"), docs, shingle_words, percent)
+        rest = rest.join(touched, "cloud", "left_semi").join(sets.select("node", "text_hash", "n_shingles", "bands"), "node")
+        late = _links(stored(_shares_outside(stored(rest, "clouds")), "clouds"), docs, shingle_words, percent)
         groups = connected_components(groups.toDF("a", "b").union(links).union(late))
 
     roots = groups.withColumnRenamed("root", "component")

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam
 
 from scrubline.llm import near_dedup
 from scrubline.llm.components import connected_components
@@ -15,6 +16,16 @@ from scrubline.llm.superminhash import signatures
 from tests.llm.corpus import DOCUMENTS, document_rows, odd_texts, prose
 
 
+class Largest(AccumulatorParam):
+    """Keeps the greatest number that any task adds."""
+
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def plain_set(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
@@ -70,6 +81,27 @@ def test_long_copies_in_more_blocks_than_members(spark, monkeypatch):
     assert {r["component_id"] for r in near_dedup.find_near_copies(docs).collect()} == {0}
 
 
+def test_no_task_compares_a_whole_cloud_of_loosely_similar_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 3)
+    rng = random.Random(12)
+    site = [f"w{i}" for i in range(140)]
+    pages = [" ".join([*site, *(f"p{i}x{k}" for k in range(40))]) for i in range(150)]
+    pages += [edited(rng, pages[i], 3) for i in (5, 70, 149)]
+    sizes = spark.sparkContext.accumulator(0, Largest())
+    compare = near_dedup.links_within
+
+    def watched(nodes, *others):
+        sizes.add(len(nodes))
+        return compare(nodes, *others)
+
+    monkeypatch.setattr(near_dedup, "links_within", watched)
+    docs = spark.createDataFrame(document_rows(pages), DOCUMENTS)
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.find_near_copies(docs, shingle_words=2).collect()}
+    assert found == {**{i: i for i in range(150)}, 150: 5, 151: 70, 152: 149}
+    assert 0 < sizes.value < 75
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(10), 80)
     rows = [(1, text, None, None, 0), (1, text, None, None, 0), (2, text + " x", None, None, 0), (3, "", None, None, 0), (4, None, None, None, 0), (None, text, None, None, 0)]

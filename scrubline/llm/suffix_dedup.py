@@ -11,6 +11,10 @@ Each task sorts the suffixes at its anchors and sends them on front-coded; the
 runs are then merged, see ``merge_sort``. Suffixes with a common start stand
 together in the merged order, and the lengths that neighbours share, to the
 right and to the left of the anchor, tell which windows occur twice.
+
+A start that too many anchors have for one merge, such as that of a footer on
+most pages, is left out of it. The windows around those anchors are counted by
+their hashes instead, which spreads over any number of tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +40,9 @@ PLACES = WINDOW - START + 1
 BLOCK_BITS = 20
 """Texts are hashed in blocks of up to a mebibyte."""
 RUN_SUFFIXES, MERGE_SUFFIXES = 100_000, 20_000
-"""Suffixes in a sorted run at most, and in a merge on average."""
+"""Suffixes in a sorted run at most, and in a merge on average; a start with more than a merge's is crowded."""
+COUNTED_WINDOWS = 200_000
+"""Windows at crowded starts that a task holds before it sends them on."""
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -102,7 +108,7 @@ def _encoded(texts: pd.Series) -> list[bytes]:
 
 
 def _repeated_starts(texts: DataFrame) -> DataFrame:
-    """Hashes of the 64 bytes after each text's anchors, where they stand at several anchors: id, text_hash, starts."""
+    """Hashes of the 64 bytes after each text's anchors, where they stand at several anchors: id, text_hash, starts, crowded."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -112,8 +118,10 @@ def _repeated_starts(texts: DataFrame) -> DataFrame:
 
     every = stored(texts.mapInPandas(find, "id long, text_hash long, start long"), "anchors")
     # Stored, so that the join deals both sides out anew and Spark can split a start that many texts have.
-    repeated = stored(every.groupBy("start").count().where("count > 1").select("start"), "repeated-starts")
-    return every.join(repeated, "start").groupBy("id", "text_hash").agg(F.collect_set("start").alias("starts"))
+    repeated = stored(every.groupBy("start").count().where("count > 1"), "repeated-starts")
+    many = F.col("count") > MERGE_SUFFIXES
+    sets = [F.collect_set(F.when(which, F.col("start"))).alias(name) for name, which in (("starts", ~many), ("crowded", many))]
+    return every.join(repeated, "start").groupBy("id", "text_hash").agg(*sets)
 
 
 Suffix = tuple[bytes, bytes, int, int, int]
@@ -177,6 +185,51 @@ def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Da
         yield flush()
 
 
+def _counted_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Windows around anchors with crowded starts: window (a 128-bit hash), id, text_hash, begin and stop.
+
+    Each window comes once per flush. One that was found repeatedly by then has
+    no place; its passages come in rows of their own, without a hash.
+    """
+    pending: list[tuple[bytes, int, int, int]] = []
+
+    def flush() -> pd.DataFrame:
+        every = pd.DataFrame(pending, columns=["window", "id", "text_hash", "begin"])
+        every["stop"] = every["begin"] + WINDOW
+        pending.clear()
+        double = every.duplicated("window", keep=False)
+        known = every[double].drop_duplicates("window").assign(begin=-1)
+        passages = every[double]
+        same = (passages[["id", "text_hash"]] == passages[["id", "text_hash"]].shift()).all(axis=1)
+        passage = (~same | (passages["begin"].diff() != 1)).cumsum()
+        passages = passages.groupby(passage).agg({"id": "first", "text_hash": "first", "begin": "first", "stop": "last"})
+        return pd.concat([every[~double], known, passages.assign(window=None)[every.columns]])
+
+    for batch in batches:
+        texts = _encoded(batch["text"])
+        table = anchors(texts)
+        ends = np.searchsorted(table["row"], np.arange(len(texts) + 1))
+        for text, doc, text_hash, crowded, a, b in zip(texts, batch["id"], batch["text_hash"], batch["crowded"], ends, ends[1:]):
+            own = table.iloc[a:b]
+            own = own[np.isin(own["start"], crowded)]
+            for first, last in zip(own["first"].tolist(), own["last"].tolist()):
+                for i in range(first, last + 1):
+                    pending.append((hashlib.blake2b(text[i : i + WINDOW], digest_size=16).digest(), doc, text_hash, i))
+                if len(pending) >= COUNTED_WINDOWS:
+                    yield flush()
+    if pending:
+        yield flush()
+
+
+def _crowded_repeats(texts: DataFrame) -> DataFrame:
+    """Passages around anchors with crowded starts that occur elsewhere: id, text_hash, begin, stop."""
+    windows = stored(texts.mapInPandas(_counted_windows, "window binary, id long, text_hash long, begin long, stop long"), "windows")
+    # Stored, so that Spark can split a window that many tasks have found.
+    repeated = stored(windows.where("window IS NOT NULL").groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    found = windows.where("begin >= 0").join(repeated, "window").union(windows.where("window IS NULL"))
+    return found.select("id", "text_hash", "begin", "stop")
+
+
 def repeated_spans(group: list[tuple[bytes, bytes]], shared: list[int], wanted: list[bool]) -> list[list[tuple[int, int]]]:
     """For every wanted (right, left) of an anchor, spans around it whose windows occur in another one of the group.
 
@@ -298,17 +351,23 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = _keyed(docs.select("doc_id", "text").where(F.octet_length("text") >= WINDOW)).select("id", "text_hash", "text")
     starts = stored(_repeated_starts(texts), "starts-by-text")
-    merges = max(1, (starts.agg(F.sum(F.size("starts"))).first()[0] or 0) // MERGE_SUFFIXES)
+    total, crowded = starts.agg(F.sum(F.size("starts")), F.sum(F.size("crowded"))).first()
+    merges = max(1, (total or 0) // MERGE_SUFFIXES)
     schema = (
         "merge long, shared array<int>, rest binary, left binary, id array<long>, text_hash array<long>,"
         "at array<int>, begin array<long>, stop array<long>"
     )
-    runs = narrowed(texts, starts.select("id"), "id").join(starts, ["id", "text_hash"]).mapInPandas(lambda batches: _sorted_runs(batches, merges), schema)
-    runs = stored(runs, "suffix-runs")
+    with_starts = lambda column: narrowed(texts, starts.where(F.size(column) > 0).select("id"), "id").join(
+        starts.where(F.size(column) > 0).select("id", "text_hash", column), ["id", "text_hash"]
+    )
+    runs = stored(with_starts("starts").mapInPandas(lambda batches: _sorted_runs(batches, merges), schema), "suffix-runs")
     spans = "id long, text_hash long, begin long, stop long"
     between = runs.where("merge IS NOT NULL").drop("begin", "stop").groupBy("merge").applyInPandas(_merged, spans)
     within = runs.where("merge IS NULL").select(F.inline(F.arrays_zip("id", "text_hash", "begin", "stop")))
-    every = between.union(within).groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("spans"))
+    found = between.union(within)
+    if crowded:
+        found = found.union(_crowded_repeats(with_starts("crowded")))
+    every = found.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("begin", "stop"))).alias("spans"))
     return every.select("id", "text_hash", F.col("spans.begin").alias("begins"), F.col("spans.stop").alias("stops"))
 
 

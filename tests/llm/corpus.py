@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import random
 
+from pyspark import AccumulatorParam
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+class Largest(AccumulatorParam):
+    """Keeps the greatest number that any task adds."""
+
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def prose(rng: random.Random, words: int, letters: str = "abcdefgh") -> str:
     """Made-up words, some repeated, with a few line breaks and symbols."""
     pool = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 6))) for _ in range(60)]

@@ -7,23 +7,12 @@ import re
 
 import numpy as np
 import pytest
-from pyspark import AccumulatorParam
 
 from scrubline.llm import near_dedup
 from scrubline.llm.components import connected_components
 from scrubline.llm.shingles import shingle_sets
 from scrubline.llm.superminhash import signatures
-from tests.llm.corpus import DOCUMENTS, document_rows, odd_texts, prose
-
-
-class Largest(AccumulatorParam):
-    """Keeps the greatest number that any task adds."""
-
-    def zero(self, value):
-        return 0
-
-    def addInPlace(self, a, b):
-        return max(a, b)
+from tests.llm.corpus import DOCUMENTS, Largest, document_rows, odd_texts, prose
 
 
 def plain_set(text, size):

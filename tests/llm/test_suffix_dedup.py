@@ -9,7 +9,7 @@ import pytest
 
 from scrubline.llm import suffix_dedup
 from scrubline.llm.merge_sort import front_code, merge_runs
-from tests.llm.corpus import DOCUMENTS, document_rows, odd_texts, prose
+from tests.llm.corpus import DOCUMENTS, Largest, document_rows, odd_texts, prose
 
 
 def expected(texts):
@@ -46,6 +46,29 @@ def test_matches_search_over_all_strings(spark, monkeypatch, run_suffixes):
         assert (bytes(r["kept_bytes"]), r["n_bytes"], r["n_removed"], r["n_spans"] or 0) == plain[i], (i, texts[i][:100])
 
 
+def test_footer_of_all_documents_is_not_one_merge(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MERGE_SUFFIXES", 40)
+    monkeypatch.setattr(suffix_dedup, "COUNTED_WINDOWS", 3000)
+    rng = random.Random(15)
+    footer, quote = prose(rng, 60), prose(rng, 60)
+    texts = [prose(rng, 30) + footer + prose(rng, 30) for _ in range(150)]
+    texts += [texts[3][40:], quote + "1", "2" + quote, footer[:-20] + footer, footer[5:230]]
+    sizes = spark.sparkContext.accumulator(0, Largest())
+    merge = suffix_dedup._merged
+
+    def watched(runs):
+        sizes.add(sum(len(ids) for ids in runs["id"]))
+        return merge(runs)
+
+    monkeypatch.setattr(suffix_dedup, "_merged", watched)
+    rows = suffix_dedup.remove_repeats(spark.createDataFrame(document_rows(texts), DOCUMENTS).repartition(4)).collect()
+    plain = expected(texts)
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert (bytes(r["kept_bytes"]), r["n_bytes"], r["n_removed"], r["n_spans"] or 0) == plain[r["doc_id"]], r["doc_id"]
+    assert 0 < sizes.value < 100
+
+
 def test_long_texts_are_hashed_in_blocks(monkeypatch):
     rng = random.Random(13)
     texts = [prose(rng, 3000).encode(), b"", b"a" * 3000, prose(rng, 100).encode()]

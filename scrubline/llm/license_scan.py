@@ -1,9 +1,10 @@
 """Licence notices in documents, by similarity to known templates.
 
-Text is normalized to lower-case words. A line, or a whole document, carries a
-licence if its word bigrams and the template's have a Dice coefficient of at
-least 0.8. That needs sets of similar size, so most lines are ruled out by
-their number of words alone.
+Text is normalized to lower-case words. A line, a whole document, or a run of as
+many words as the template has, carries a licence if its word bigrams and the
+template's have a Dice coefficient of at least 0.8. That needs sets of similar
+size, so most lines are ruled out by their number of words alone, and runs are
+only compared in documents that have enough of the template's bigrams at all.
 """
 
 from __future__ import annotations
@@ -17,28 +18,49 @@ from scrubline.sources.tables import read_table
 
 MIN_DICE = 0.8
 
-#: Usual notices of common licences: SPDX identifier and text.
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+#: Usual notices of common licences: SPDX identifier and text. The full texts of
+#: Apache-2.0, GPL-3.0 and MPL-2.0 hold their own notice; those of the others have a sentence here.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("MIT", MIT_TEXT),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 )
 
 
+def template_words(text: str) -> list[str]:
+    """Normalized words of a template."""
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def template_bigrams(text: str) -> list[str]:
     """Distinct word bigrams of a template."""
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = template_words(text)
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
@@ -51,13 +73,14 @@ def size_bounds(size: int, min_dice: float = MIN_DICE) -> tuple[float, float]:
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """``docs`` with ``licenses``: (license, dice) of every licence found, sorted by name.
 
-    dice is the best over the document's lines and its text as a whole; a bigram
+    dice is the best over the document's lines, its text as a whole and all runs
+    of the template's number of words, across lines or inside of them; a bigram
     that the text repeats counts each time in the text's size, once as common. A
     document without notices, or with a null text, has an empty list. A column
     of that name is replaced.
     """
-    sets = [(name, template_bigrams(text)) for name, text in templates]
-    bounds = [size_bounds(len(bigrams), min_dice) for _, bigrams in sets]
+    sets = [(name, template_bigrams(text), len(template_words(text)) - 1) for name, text in templates]
+    bounds = [size_bounds(len(bigrams), min_dice) for _, bigrams, _ in sets]
     least, most = min(b[0] for b in bounds), max(b[1] for b in bounds)
     text = F.coalesce("text", F.lit(""))
     units = F.concat(F.split(text, "\n"), F.array(F.translate(text, "\n", " ")))
@@ -66,18 +89,32 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DI
     shifted = lambda words: F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
     found = found.withColumn("_units", F.transform("_units", lambda words: F.slice(shifted(words), 1, F.size(words) - 1)))
 
+    found = found.withColumn("_words", F.split(_normalized(text), " "))
+    found = found.withColumn("_pairs", F.slice(shifted(F.col("_words")), 1, F.size("_words") - 1)).drop("_words")
+    constant = lambda bigrams: F.split(F.lit("\n".join(bigrams)), "\n")
+    found = found.withColumn("_shared", F.array_intersect("_pairs", constant(dict.fromkeys(b for _, bigrams, _ in sets for b in bigrams))))
+
+    def run_dice(bigrams: list[str], length: int) -> Column:
+        template, both = constant(bigrams), length + len(bigrams)
+        last = F.size("_pairs") - length + 1
+        enough = (last >= 1) & (2 * F.size(F.array_intersect("_shared", template)) / F.lit(both) >= min_dice)
+        # A run that begins with a bigram foreign to the template is no better than the next one.
+        begins = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | F.array_contains(template, F.get("_pairs", i - 1)))
+        common = F.transform(begins, lambda i: F.size(F.array_intersect(F.slice("_pairs", i, length), template)))
+        return F.when(enough, 2 * F.array_max(common) / F.lit(both))
+
     def dice(bigrams: list[str], bound: tuple[float, float]) -> Column:
-        template = F.split(F.lit("\n".join(bigrams)), "\n")
+        template = constant(bigrams)
         fits = F.filter("_units", lambda b: F.size(b).between(*bound))
         return F.array_max(F.transform(fits, lambda b: 2 * F.size(F.array_intersect(b, template)) / (F.size(b) + len(bigrams))))
 
     best: dict[str, list[Column]] = {}
-    for (name, bigrams), bound in zip(sets, bounds):
-        best.setdefault(name, [F.lit(0.0)]).append(F.coalesce(dice(bigrams, bound), F.lit(0.0)))
+    for (name, bigrams, length), bound in zip(sets, bounds):
+        best.setdefault(name, [F.lit(0.0)]).extend(F.coalesce(d, F.lit(0.0)) for d in (dice(bigrams, bound), run_dice(bigrams, length)))
     each = F.array(*[F.struct(F.lit(name).alias("license"), F.greatest(*c).alias("dice")) for name, c in sorted(best.items())])
     none = F.array().cast("array<struct<license:string,dice:double>>")
-    checked = F.when(F.size("_units") > 0, F.filter(each, lambda x: x["dice"] >= min_dice)).otherwise(none)
-    return found.withColumn("licenses", checked).drop("_units")
+    checked = F.when((F.size("_units") > 0) | (F.size("_shared") > 0), F.filter(each, lambda x: x["dice"] >= min_dice)).otherwise(none)
+    return found.withColumn("licenses", checked).drop("_units", "_pairs", "_shared")
 
 
 def _normalized(text: Column) -> Column:

@@ -19,6 +19,12 @@ def expected(text):
             dice = 2 * len(set(own) & other) / (len(own) + len(other))
             if dice >= 0.8:
                 found[name] = max(found.get(name, 0), dice)
+    for name, template in license_scan.TEMPLATES:  # own has the whole text here
+        other, n = set(license_scan.template_bigrams(template)), len(license_scan.template_words(template)) - 1
+        for i in range(len(own) - n + 1 if len(set(own) & other) * 2 >= 0.8 * (n + len(other)) else 0):
+            dice = 2 * len(set(own[i : i + n]) & other) / (n + len(other))
+            if dice >= 0.8:
+                found[name] = max(found.get(name, 0), dice)
     return [(k, round(v, 9)) for k, v in sorted(found.items())]
 
 
@@ -36,5 +42,19 @@ def test_matches_comparison_with_every_template(spark):
         assert [(x["license"], round(x["dice"], 9)) for x in r["licenses"]] == expected(texts[r["doc_id"]]), texts[r["doc_id"]]
 
 
+def test_notices_across_lines_and_inside_paragraphs(spark):
+    rng = random.Random(6)
+    notices = dict(license_scan.TEMPLATES[::-1]) | {"MIT": license_scan.MIT_TEXT, "GPL-3.0": license_scan.TEMPLATES[7][1]}
+    texts, names = [], []
+    for name, notice in notices.items():
+        words = notice.split()
+        wrapped = "\n".join("# " + " ".join(words[i : i + 9]) for i in range(0, len(words), 9))
+        texts += [prose(rng, 60) + "\n" + wrapped + "\n" + prose(rng, 300), " ".join(prose(rng, 50).split()) + " " + notice + " " + " ".join(prose(rng, 50).split())]
+        names += [name, name]
+    rows = license_scan.scan_licenses(spark.createDataFrame(document_rows(texts), DOCUMENTS)).collect()
+    for r in rows:
+        assert names[r["doc_id"]] in [x["license"] for x in r["licenses"]], texts[r["doc_id"]]
+
+
 def test_empty_table(spark):
     assert license_scan.scan_licenses(spark.createDataFrame([], DOCUMENTS + ", licenses int")).collect() == []

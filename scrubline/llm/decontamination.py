@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.literals import array_literal
 from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
@@ -106,6 +107,7 @@ def find_windows(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, Data
     return found, windows
 
 
+@carrying("doc_id", "text")
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with n_words, n_hit, n_items, items_sha256 and contaminated.
 

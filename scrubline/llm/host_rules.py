@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carried
 from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
 
@@ -76,6 +77,10 @@ def judge(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST
     document without a host has a null rate and is judged by its text alone.
     A null text counts as empty.
     """
+    return carried(docs, ["text", host], lambda d: _judged(d, host, max_host_rate))
+
+
+def _judged(docs: DataFrame, host: str, max_host_rate: float) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = stored(text_statistics(docs).drop("base_failed", "host_rate", "kept").withColumn("base_failed", failed), "text-statistics")
     hosts = judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("_host"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.samples import bounded_sample, id_remainder
 from scrubline.sources.tables import read_table
 
@@ -25,6 +26,8 @@ SYMBOLS = 64
 """Letter classes: 0 for anything but a letter, 1 to 26 for a to z, the rest shared by all other letters."""
 BLOCK_CHARS = 1 << 19
 """Characters that are encoded at a time, which bounds the memory for texts of any length."""
+PROFILED_TEXTS = 500
+"""Texts whose profiles are in memory together."""
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
 
@@ -93,9 +96,11 @@ def fit_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            vectors = profiles(batch["text"].tolist()).astype(np.int64)
-            for lang, rows in batch.groupby("lang").indices.items():
-                total[lang] = total.get(lang, 0) + vectors[rows].sum(axis=0)
+            for start in range(0, len(batch), PROFILED_TEXTS):
+                part = batch[start : start + PROFILED_TEXTS]
+                vectors = profiles(part["text"].tolist())
+                for lang, rows in part.groupby("lang").indices.items():
+                    total[lang] = total.get(lang, 0) + vectors[rows].sum(axis=0, dtype=np.float64).astype(np.int64)
         for lang, vector in total.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": vector})
 
@@ -106,6 +111,7 @@ def fit_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: vector / np.linalg.norm(vector) for lang, vector in sorted(found.items()) if vector.any()}
 
 
+@carrying("text")
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the cosine with that language's prototype.
 
@@ -116,8 +122,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     names = np.array([*prototypes, UNDETERMINED], object)
     matrix = np.array([*prototypes.values(), np.zeros(DIMENSIONS)], np.float32)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def predict_some(texts: pd.Series) -> pd.DataFrame:
         vectors = profiles(texts.fillna("").tolist())
         length = np.linalg.norm(vectors, axis=1)
         cosines = vectors @ matrix.T / np.maximum(length, 1e-9)[:, None]
@@ -128,6 +133,10 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
         score = cosines[np.arange(len(best)), best].clip(0, 1).astype(float)
         return pd.DataFrame({"lang_pred": names[best], "score": score})
 
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([predict_some(texts[i : i + PROFILED_TEXTS]) for i in range(0, max(1, len(texts)), PROFILED_TEXTS)])
+
     found = docs.withColumn("_language", predict("text"))
     return found.withColumns({c: F.col("_language")[c] for c in ("lang_pred", "score")}).drop("_language")
 

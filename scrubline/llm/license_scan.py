@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.sources.tables import read_table
 
 MIN_DICE = 0.8
@@ -70,6 +71,7 @@ def size_bounds(size: int, min_dice: float = MIN_DICE) -> tuple[float, float]:
     return size * min_dice / (2 - min_dice) - slack, size * (2 - min_dice) / min_dice + slack
 
 
+@carrying("text")
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """``docs`` with ``licenses``: (license, dice) of every licence found, sorted by name.
 

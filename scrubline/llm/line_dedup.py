@@ -13,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
 
@@ -22,10 +23,6 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
 
-def _text_lines() -> F.Column:
-    return F.split(F.coalesce("text", F.lit("")), "\n")
-
-
 def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every line with a key of ``min_chars`` characters or more: doc_id, text_hash, position, key_a and key_b.
 
@@ -39,6 +36,7 @@ def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return keys.select("doc_id", "text_hash", "position", F.xxhash64("line").alias("key_a"), F.xxhash64(F.lit("b"), "line").alias("key_b"))
 
 
+@carrying("doc_id", "text")
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines that ``min_documents`` or more documents share, plus n_lines and n_dropped.
 
@@ -49,10 +47,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     none and keeps all its lines. Other columns stay as they are, but columns
     named n_lines or n_dropped are replaced.
     """
-    # Stored, so that the join deals the lines out anew and Spark can split one that very many documents share.
+    # Both stored, so that the join deals the lines out anew and Spark can split one that very many documents share.
     keys = stored(line_keys(docs, min_chars), "line-keys")
     shared = keys.groupBy("key_a", "key_b").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
-    shared = shared.where(F.col("n") >= min_documents).drop("n")
+    shared = stored(shared.where(F.col("n") >= min_documents).drop("n"), "shared-lines")
     # A set, since a row may be repeated any number of times.
     dropped = (
         keys.join(shared, ["key_a", "key_b"])
@@ -61,13 +59,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         .agg(F.collect_set("position").alias("dropped"))
     )
 
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    quoted = [F.col(f"`{c.replace('`', '``')}`") for c in others]
-    rows = docs.select(F.struct(*quoted).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), _text_lines().alias("lines"))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n").alias("lines")
+    rows = docs.select(*[c for c in docs.columns if c != "text"], F.xxhash64("text").alias("text_hash"), lines)
     found = rows.join(dropped, ["doc_id", "text_hash"], "left")
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(positions, lambda i: F.get("lines", i)))
-    columns = [F.array_join(kept, "\n").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c in (*others, "text")]
+    columns = [F.array_join(kept, "\n").alias(c) if c == "text" else F.col(c) for c in docs.columns]
     n_dropped = F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped"))
     return found.select(*columns, F.size("lines").cast("long").alias("n_lines"), n_dropped.cast("long").alias("n_dropped"))
 

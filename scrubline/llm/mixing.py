@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.literals import array_literal
 from scrubline.llm.samples import bounded_sample
 from scrubline.llm.storage import stored
@@ -56,6 +57,7 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     return np.column_stack([logs, np.log(documents / documents.sum())])
 
 
+@carrying("text")
 def posteriors(docs: DataFrame, logs: np.ndarray) -> DataFrame:
     """``docs`` with n_tokens (words) and p, the probability of every domain.
 

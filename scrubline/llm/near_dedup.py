@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.components import connected_components
 from scrubline.llm.shingles import mix, shingle_sets
 from scrubline.llm.storage import narrowed, stored
@@ -33,6 +34,8 @@ BLOCK_SHINGLES = 1 << 16
 """A cloud with more shingles in all is dealt out to several tasks."""
 SKETCHED_TEXTS = 500
 """Texts whose sets are in memory together."""
+BROADCAST_COPIES = 500_000
+"""At most so many ids and hashes of copies, some 50 MB in an executor, are broadcast."""
 PIVOTS = 32
 """Members with which all of a large cloud is compared at first."""
 
@@ -230,19 +233,26 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     )
 
 
+@carrying("doc_id", "text")
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of every group of near-copies, the one with the least doc_id, in a single row.
+    """``docs`` with one document of every group of near-copies, the one with the least doc_id.
 
+    Rows that agree in doc_id and text become one; different texts under one
+    doc_id all stay, unless they are near-copies of a document with a lesser one.
     Documents without words and rows without a doc_id all stay.
     """
-    verdicts = stored(find_near_copies(docs, shingle_words, percent).where("kept").select("doc_id", "text_hash"), "kept-documents")
-    kept = verdicts.distinct().toDF("_id", "_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    left = docs.join(kept, same, "left_semi")
-    if verdicts.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").limit(1).count():
-        named = left.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-        left = named.union(left.where(F.col("doc_id").isNull()))
-    return left
+    found = find_near_copies(docs, shingle_words, percent).where("doc_id IS NOT NULL")
+    verdicts = found.groupBy("doc_id", "text_hash").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    # Most documents stay as they are, so only the others are looked up.
+    touched = stored(verdicts.where("NOT kept OR rows > 1").drop("rows"), "copied-documents").toDF("_id", "_hash", "_kept")
+    if touched.limit(BROADCAST_COPIES + 1).count() <= BROADCAST_COPIES:
+        touched = F.broadcast(touched)
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    others = docs.join(touched, same, "left_anti")
+    if not touched.where("_kept").limit(1).count():
+        return others
+    repeated = docs.join(touched.where("_kept"), same, "left_semi")
+    return others.union(repeated.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

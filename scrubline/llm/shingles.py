@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 
 BLOCK_BYTES = 1 << 20
 """Texts are hashed in groups of about so many bytes."""
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,6 +57,19 @@ def _inverse_powers(n: int) -> np.ndarray:
     return np.cumprod(np.full(n, pow(int(_ODD), -1, 1 << 64), np.uint64))
 
 
+def _word_hashes_in_slices(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, in slices cut at white space, so that a long text takes little more memory than a short one."""
+    hashes, begins, start = [], [], 0
+    while start < len(data) or not hashes:
+        space = _SPACE.search(data, start + BLOCK_BYTES)
+        stop = space.start() if space else len(data)
+        found, at = word_hashes(np.frombuffer(data, np.uint8, stop - start, start))
+        hashes.append(found)
+        begins.append(at + start)
+        start = stop
+    return np.concatenate(hashes), np.concatenate(begins)
+
+
 def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the runs of ``size`` words of each text.
 
@@ -68,7 +83,7 @@ def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
             total += len(texts[stop]) + 1
             stop += 1
         group = texts[start:stop]
-        hashes, begins = word_hashes(np.frombuffer(b" ".join(group), np.uint8))
+        hashes, begins = _word_hashes_in_slices(b" ".join(group))
         runs = hashes.copy()
         for k in range(1, size):
             runs[: len(runs) - k] = mix(runs[: len(runs) - k] * _ODD + hashes[k:])

@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.columns import carrying
 from scrubline.llm.merge_sort import common_prefix, front_code, merge_runs
 from scrubline.llm.shingles import mix
 from scrubline.llm.storage import narrowed, stored
@@ -382,6 +383,7 @@ def cut(text: bytes, begins: np.ndarray, stops: np.ndarray) -> tuple[bytes, int]
     return b"".join([*kept, text[end:]]), gaps
 
 
+@carrying("doc_id", "text")
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with kept_bytes, n_bytes, n_removed and n_spans.
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from scrubline.llm import near_dedup
+from scrubline.llm import near_dedup, shingles
 from scrubline.llm.components import connected_components
 from scrubline.llm.shingles import shingle_sets
 from scrubline.llm.superminhash import signatures
@@ -128,3 +129,22 @@ def test_components_of_long_chains(spark):
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["root"] for r in rows} == {**{i: 0 for i in range(101)}, 299: 299, 300: 299, 301: 299}
     assert len(rows) == 104
+
+
+def test_different_texts_under_one_id_all_stay(spark):
+    rng = random.Random(12)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, three), (3, two), (None, one), (None, one), (4, ""), (4, None)]
+    left = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda r: (r[0] or 0, r[1] or "-")
+    assert sorted(map(tuple, left), key=key) == sorted([*rows[:2], rows[3], *rows[5:]], key=key)
+
+
+def test_long_texts_are_hashed_in_slices(monkeypatch):
+    text = prose(random.Random(13), 3_000_000).encode()
+    tracemalloc.start()
+    whole = shingle_sets([text, b"a b c"], 2)
+    assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    tracemalloc.stop()
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 1000)
+    assert all((a == b).all() for a, b in zip(whole, shingle_sets([text, b"a b c"], 2)))

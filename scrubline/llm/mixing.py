@@ -26,8 +26,9 @@ EVIDENCE_WORDS = 400
 """A longer text counts as so many words of evidence, which keeps long documents from being certain."""
 TRAINING_DOCUMENTS = 20_000
 ROUNDS, TOLERANCE = 25, 1e-4
-TARGETS = {"general": 0.87, "noisy": 0.07, "toxic": 0.06}
-"""Target share of each domain in the corpus's tokens."""
+DOMAINS = ("general", "noisy", "toxic")
+REMAINS = {"noisy": 0.1, "toxic": 0.1}
+"""What is to remain, by default, of the share of tokens that these domains have; the others take the rest."""
 
 
 def words_of(text: Column) -> Column:
@@ -89,7 +90,16 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return rate
 
 
-def fit_steps(weighed: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
+def default_shares(weighed: DataFrame, domains: list[str]) -> np.ndarray:
+    """Target shares that lower those of the domains in REMAINS, and never ask for more of them than there is."""
+    sums = weighed.agg(*[F.sum(F.col("n_tokens") * F.get("p", F.lit(i))) for i in range(len(domains))]).first()
+    present = np.array([x or 0.0 for x in sums]) / (sum(x or 0.0 for x in sums) or 1)
+    lowered = np.array([REMAINS.get(d, 0.0) for d in domains]) * present
+    others = np.array([0.0 if d in REMAINS else max(p, 1e-9) for d, p in zip(domains, present)])
+    return lowered + others * (1 - lowered.sum()) / others.sum()
+
+
+def fit_steps(weighed: DataFrame, shares: np.ndarray) -> tuple[list[np.ndarray], float]:
     """Steps of projected gradient descent, from rate 1 for all documents of ``weighed`` (n_tokens, p).
 
     The squared distance between the domains' expected tokens and their targets
@@ -98,7 +108,8 @@ def fit_steps(weighed: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
     they follow from p and the steps so far. Each round is one aggregate, of
     which a handful of sums reach the driver. The step is scaled by the Gram
     matrix of the documents still in use, as in Newton's method, and halved
-    when it overshoots.
+    when it overshoots. The second result is the greatest difference left between
+    a domain's share and its target.
     """
     k = len(shares)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
@@ -129,22 +140,27 @@ def fit_steps(weighed: DataFrame, shares: np.ndarray) -> list[np.ndarray]:
             have, gram, error, scale = new, new_gram, np.linalg.norm(targets - new), min(1.0, 2 * scale)
         else:
             scale /= 2
-    return steps
+    return steps, float(np.abs(have - targets).max() / max(targets.sum(), 1))
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``docs`` with n_tokens, p (domain probabilities, in the order of ``targets``) and rate.
+def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] | None = None) -> DataFrame:
+    """``docs`` with n_tokens, p (domain probabilities, in the order of ``targets``), rate and off_target.
 
     ``labelled`` has text and domain. ``targets`` gives each domain's share of
-    the tokens; shares are scaled to sum to 1. A rate of 2 means using the
-    document twice, 0 leaving it out; the corpus keeps its size. Without
-    tokens all rates are 1. Columns of these three names are replaced.
+    the tokens; shares are scaled to sum to 1. By default the DOMAINS are mixed so
+    that noisy and toxic text becomes rare. A rate of 2 means using the
+    document twice, 0 leaving it out; the corpus keeps its size. off_target, the
+    same in all rows, is the greatest difference that is left between a domain's
+    share and its target. Without tokens all rates are 1. Columns of these four
+    names are replaced.
     """
-    shares = np.array(list(targets.values()), float)
-    logs = learn_domains(labelled, list(targets))
-    weighed = stored(posteriors(docs.drop("n_tokens", "p", "rate"), logs), "domain-posteriors")
-    steps = fit_steps(weighed.select("n_tokens", "p"), shares / shares.sum())
-    return weighed.withColumn("rate", _rate(steps))
+    domains = list(targets or DOMAINS)
+    logs = learn_domains(labelled, domains)
+    weighed = stored(posteriors(docs.drop("n_tokens", "p", "rate", "off_target"), logs), "domain-posteriors")
+    measured = weighed.select("n_tokens", "p")
+    shares = np.array(list(targets.values()), float) if targets else default_shares(measured, domains)
+    steps, gap = fit_steps(measured, shares / shares.sum())
+    return weighed.withColumns({"rate": _rate(steps), "off_target": F.lit(gap)})
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAINING_DOCUMENTS) -> DataFrame:
@@ -155,8 +171,8 @@ def labelled_domains(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAI
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate of every document for a corpus of mostly general text: doc_id, n_tokens, p, rate."""
+    """Rate of every document for a corpus of mostly general text: doc_id, n_tokens, p, rate, off_target."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labelled = labelled_domains(docs, read_table(spark, folder, "labels"))
     rated = mix(docs, labelled)
-    return rated.select("doc_id", "n_tokens", "p", "rate")
+    return rated.select("doc_id", "n_tokens", "p", "rate", "off_target")

@@ -25,7 +25,7 @@ HALF = 32
 HALF_BYTES = STRIDE * HALF
 BLOCK = HALF_BYTES * 4096
 TRAINING_DOCUMENTS, TRAINING_BYTES = 3_000, 20_000
-"""The training sample: at most so many documents, each of at most so many bytes."""
+"""The training sample: at most so many documents, and of longer ones a part of so many bytes."""
 
 Weights = dict[str, np.ndarray]
 
@@ -107,7 +107,10 @@ def _probability(logits: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, batch: int = 32, rate: float = 0.01) -> Weights:
-    """Weights fitted with Adam to labels 0 and 1, both classes weighing the same in sum."""
+    """Weights fitted with Adam to labels 0 and 1, both classes weighing the same in sum.
+
+    Without texts of both labels there is nothing to learn: all texts then score 0.5.
+    """
     rng = np.random.default_rng(11)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     w = {
@@ -119,7 +122,9 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, batch: int =
         "base": np.zeros(1, np.float32),
     }
     labels = np.asarray(labels, np.float32)
-    share = labels.mean() if len(labels) else 0.5
+    if not 0 < labels.sum() < len(labels):
+        return w | {"out": np.zeros(FILTERS, np.float32)}
+    share = labels.mean()
     weight = np.where(labels == 1, 0.5 / max(share, 1e-3), 0.5 / max(1 - share, 1e-3))
     mean, square, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
     for epoch in range(epochs):
@@ -156,10 +161,13 @@ def learned_weights(docs: DataFrame, labels: DataFrame, sample_rows: int = TRAIN
     """Weights from a bounded sample of labelled documents, none of them held out."""
     usable = labels.where(F.col("quality").isin(0, 1) & (id_remainder("doc_id", 3) != 1))
     chosen = bounded_sample(usable.select("doc_id", "quality"), sample_rows)
-    short = docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
+    # Of a long text a part from anywhere in it; the place depends on the text alone.
+    spare = F.greatest(F.octet_length("text") - TRAINING_BYTES, F.lit(0))
+    start = F.pmod(F.xxhash64("text"), spare.cast("long") + 1).cast("int") + 1
+    parts = docs.where("text IS NOT NULL").select("doc_id", F.substring(F.col("text").cast("binary"), start, F.lit(TRAINING_BYTES)).alias("part"))
     # The ids may repeat in either table, so the second limit keeps the bound.
-    rows = short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "quality").limit(sample_rows).collect()
-    return train([r["text"].encode("utf-8", "surrogatepass") for r in rows], np.array([r["quality"] for r in rows]))
+    rows = parts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "quality").limit(sample_rows).collect()
+    return train([bytes(r["part"]) for r in rows], np.array([r["quality"] for r in rows]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,15 @@ def test_quality_of_unseen_texts(spark):
     first = len(odd_texts())
     assert sum((found[first + i] >= 0.5) == bool(i % 2) for i in range(40)) >= 38
     assert len(found) == len(texts) and all(0 <= s <= 1 for s in found.values()) and found[0] == found[1]
+
+
+def test_quality_is_learned_from_long_texts(spark):
+    rng = random.Random(22)
+    make = lambda good: " ".join(w + ("" if good else "$$$") for w in prose(rng, 6500).split())
+    docs = spark.createDataFrame([(i, make(i % 2)) for i in range(60)], "doc_id long, text string")
+    assert docs.where(f"octet_length(text) <= {quality_net.TRAINING_BYTES}").count() == 0
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    found = quality_net.score_quality(docs, quality_net.learned_weights(docs, labels)).collect()
+    assert sum((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in found) >= 57
+    unlearned = quality_net.learned_weights(docs, labels.where("quality = 1"))
+    assert {r["score"] for r in quality_net.score_quality(docs, unlearned).collect()} == {0.5}

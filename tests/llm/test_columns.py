@@ -23,7 +23,7 @@ def _inner_names() -> list[str]:
 ADDED = {
     "language": {"lang_pred", "score"},
     "quality": {"score"},
-    "mix": {"n_tokens", "p", "rate"},
+    "mix": {"n_tokens", "p", "rate", "off_target"},
     "hosts": {*host_rules.STATISTICS, "base_failed", "host_rate", "kept"},
     "windows": {"n_words", "n_hit", "n_items", "items_sha256", "contaminated"},
     "passages": {"kept_bytes", "n_bytes", "n_removed", "n_spans"},

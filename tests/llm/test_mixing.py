@@ -44,3 +44,14 @@ def test_tables_without_tokens(spark, labelled):
     docs = spark.createDataFrame([(1, None, None, None, None)], DOCUMENTS)
     assert [r["rate"] for r in mixing.mix(docs, labelled, {"one": 1, "two": 1}).collect()] == [1.0]
     assert mixing.mix(docs.limit(0), labelled.limit(0)).collect() == []
+
+
+def test_unwanted_domains_become_rarer_by_default(spark):
+    rng = random.Random(9)
+    letters = {"general": "abcdefgh", "noisy": "ijklmnop", "toxic": "qrstuvwx"}
+    labelled = spark.createDataFrame([(prose(rng, 80, x), d) for _ in range(15) for d, x in letters.items()], "text string, domain string")
+    texts = [prose(rng, 100, letters[d]) for d in ["general"] * 40 + ["noisy"] * 5 + ["toxic"]]
+    rows = mixing.mix(spark.createDataFrame(document_rows(texts), DOCUMENTS), labelled).collect()
+    rates = {r["doc_id"]: r["rate"] for r in rows}
+    assert min(rates[i] for i in range(40)) > 1 and max(rates[i] for i in range(40, 46)) < 0.2
+    assert rows[0]["off_target"] < 0.001

@@ -21,6 +21,10 @@ from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
 
 
+TEXTS_PER_BATCH = 1_000
+"""Whole texts are long, so fewer rows than usual go to Python at a time."""
+
+
 def kept_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: Column) -> DataFrame:
     """Rows of ``docs`` that ``judge`` gives a ``wanted`` verdict; no column of theirs is replaced by one of its own."""
     return carried(docs, ["doc_id", "text"], lambda d: judge(d).where(wanted).select(*d.columns))
@@ -28,6 +32,7 @@ def kept_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, languages: tuple[str, ...] | None = None) -> DataFrame:
     """Documents in one of the ``languages``, or in any that the corpus has labels for; those without a letter go."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     prototypes = language_id.learned_prototypes(docs)
     wanted = prototypes if languages is None else languages
     return kept_where(docs, lambda d: language_id.identify(d, prototypes), F.col("lang_pred").isin(*wanted))
@@ -35,11 +40,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, lang
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return near_dedup.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that occur elsewhere; those of which nothing is left go."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
 
     def cut(texts: DataFrame) -> DataFrame:
         found = suffix_dedup.remove_repeats(texts).where("n_removed = 0 OR n_removed < n_bytes")

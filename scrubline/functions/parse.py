@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.columns import ColumnOrName, col
 
 # 'yyyy-MM-dd HH:mm:ss', with a space or a 'T' between date and time.
-_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
+_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
 # 'yyyy-MM-dd'.
 _DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 # 'yyyyMMdd'.

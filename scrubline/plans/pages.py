@@ -21,6 +21,12 @@ def page_links(spark: SparkSession, folder: str) -> DataFrame:
     return html_links.page_links(fetched_pages(spark, folder).select("page_id", "html"))
 
 
+def link_targets(links: DataFrame) -> DataFrame:
+    """url, href, count and target: the web address, without fragment, that each page's links mean."""
+    found = links.where("href IS NOT NULL").groupBy("url", F.btrim("href", F.lit(" \t\n\r\f\v")).alias("href")).count()
+    return found.withColumn("target", urls.resolved("url", "href")).where(F.col("target").rlike("^(?i:https?):"))
+
+
 def link_status(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Every web address linked to: links, linking pages and the status of its latest fetch.
 
@@ -28,8 +34,7 @@ def link_status(links: DataFrame, fetches: DataFrame) -> DataFrame:
     against it and lose their fragment; apart from that, addresses are compared
     as they are. The status is null for an address that was never fetched.
     """
-    found = links.where("href IS NOT NULL").groupBy("url", F.btrim("href", F.lit(" \t\n\r\f\v")).alias("href")).count()
-    targets = found.withColumn("target", urls.resolved("url", "href")).where(F.col("target").rlike("^(?i:https?):"))
+    targets = link_targets(links)
     # Counted per page first, since many pages may link to one address.
     linked = targets.groupBy("target", "url").agg(F.sum("count").alias("n")).groupBy("target").agg(
         F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_pages")

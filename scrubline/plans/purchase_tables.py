@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions import recode, text
-from scrubline.operators import cleaning, dedup
+from scrubline.operators import cleaning, dedup, partitions
 from scrubline.operators.tables import Table
 from scrubline.plans.purchases import FILE_ORDER, FILLS
 from scrubline.session import run_database, run_folder
@@ -57,18 +57,32 @@ def purchase_batches_union(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def _loaded_by_load(spark: SparkSession, folder: str, job: str) -> str:
+    """Name of a new purchases table with one partition per load."""
+    table = f"{run_database(spark, job)}.purchases"
+    partitions.create_partitioned(purchase_rows(spark, folder).select(*PURCHASE_ROW_COLUMNS), table, "load_id")
+    return table
+
+
 def purchase_gender_code_update(spark: SparkSession, folder: str) -> DataFrame:
-    """UPDATE gender in place: exactly 'Male' to '1', exactly 'Female' to '0'; gender stays text."""
-    table = _loaded(spark, folder, "purchase_gender_code_update")
-    table.update({"gender": recode.recode_or_keep("gender", recode.GENDER_CODES)})
-    return table.read()
+    """UPDATE gender in place: exactly 'Male' to '1', exactly 'Female' to '0'; gender stays text.
+
+    Loads without either of them are not written again.
+    """
+    table = _loaded_by_load(spark, folder, "purchase_gender_code_update")
+    codes = {"gender": recode.recode_or_keep("gender", recode.GENDER_CODES)}
+    partitions.update_partitions(spark, table, "load_id", codes, F.col("gender").isin(list(recode.GENDER_CODES)))
+    return spark.table(table).select(*PURCHASE_ROW_COLUMNS)
 
 
 def purchase_delete_where(spark: SparkSession, folder: str) -> DataFrame:
-    """DELETE purchases of customers over 50 with amounts over 700.00; unknown conditions stay."""
-    table = _loaded(spark, folder, "purchase_delete_where")
-    table.delete(big_spender())
-    return table.read()
+    """DELETE purchases of customers over 50 with amounts over 700.00; unknown conditions stay.
+
+    Loads without such a purchase are not written again.
+    """
+    table = _loaded_by_load(spark, folder, "purchase_delete_where")
+    partitions.delete_partition_rows(spark, table, "load_id", big_spender())
+    return spark.table(table).select(*PURCHASE_ROW_COLUMNS)
 
 
 def add_name_columns(table: Table) -> Table:

@@ -376,6 +376,55 @@ FROM missing GROUP BY station_id, element, run
 """
 
 # Query name to the SQL stating its result.
+LEDGER = """
+SELECT load_id, line_no, purchase_date, purchase_amount, row_number() OVER w AS position,
+       CAST(sum(coalesce(purchase_amount, 0)) OVER w AS DECIMAL(22,2)) AS running_total
+FROM (SELECT DISTINCT load_id, line_no, purchase_date, purchase_amount FROM purchase_rows)
+WINDOW w AS (ORDER BY purchase_date NULLS LAST, load_id, line_no ROWS UNBOUNDED PRECEDING)
+"""
+
+ADDRESS_OF_THE_DAY = """
+WITH versions AS (
+  SELECT customer_id, datetime_updated, zipcode, city, state_code, CAST(NULL AS BIGINT) AS batch_id FROM customer_accounts
+  UNION ALL
+  SELECT customer_id, datetime_updated, zipcode, city, state_code, batch_id FROM customer_account_updates
+), timed AS (
+  SELECT * REPLACE (CAST(CASE WHEN regexp_full_match(datetime_updated, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:[0-5]\\d')
+    THEN try_strptime(replace(datetime_updated, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS TIMESTAMP) AS datetime_updated) FROM versions
+)
+SELECT p.load_id, p.line_no, p.customer_id, p.purchase_date, v.datetime_updated AS valid_from, v.zipcode, v.city, v.state_code
+FROM (SELECT DISTINCT load_id, line_no, customer_id, purchase_date FROM purchase_rows) p
+LEFT JOIN timed v ON v.customer_id = p.customer_id AND CAST(v.datetime_updated AS DATE) <= p.purchase_date
+QUALIFY row_number() OVER (PARTITION BY p.load_id, p.line_no ORDER BY v.datetime_updated DESC NULLS LAST,
+  v.batch_id DESC NULLS LAST, v.zipcode DESC NULLS LAST, v.city DESC NULLS LAST, v.state_code DESC NULLS LAST) = 1
+"""
+
+API_OUTAGES = """
+WITH failed AS (
+  SELECT endpoint, requested_at, row_number() OVER o AS i, lag(requested_at) OVER o AS earlier
+  FROM exchange_responses WHERE status_code <> 200 WINDOW o AS (PARTITION BY endpoint ORDER BY requested_at, response_id)
+), runs AS (
+  SELECT *, count(*) FILTER (earlier IS NULL OR requested_at - earlier > INTERVAL 24 HOURS) OVER (PARTITION BY endpoint ORDER BY i) AS run
+  FROM failed
+), outages AS (
+  SELECT endpoint, min(requested_at) AS began, max(requested_at) AS ended, count(*) AS n_failed FROM runs GROUP BY endpoint, run
+)
+SELECT *, (SELECT count(*) FROM exchange_responses r WHERE r.endpoint = o.endpoint AND r.status_code = 200
+           AND r.requested_at BETWEEN o.began AND o.ended) AS n_succeeded
+FROM outages o
+"""
+
+COHORTS = """
+WITH lines AS (
+  SELECT DISTINCT load_id, line_no, customer_id, purchase_date, purchase_amount FROM purchase_rows
+  WHERE customer_id IS NOT NULL AND purchase_date IS NOT NULL
+), firsts AS (SELECT customer_id, CAST(date_trunc('month', min(purchase_date)) AS DATE) AS cohort FROM lines GROUP BY customer_id)
+SELECT cohort, CAST(date_diff('month', cohort, purchase_date) AS INTEGER) AS months_after, count(DISTINCT customer_id) AS n_customers,
+       count(DISTINCT customer_id) / (SELECT count(*) FROM firsts f WHERE f.cohort = firsts.cohort) AS share,
+       CAST(coalesce(sum(purchase_amount), 0) AS DECIMAL(22,2)) AS total_amount
+FROM lines JOIN firsts USING (customer_id) GROUP BY cohort, months_after
+"""
+
 SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
     "purchase_report": STAGED_REPORT,
@@ -434,4 +483,8 @@ SQL_BY_JOB = {
     "customer_purchase_totals": PURCHASE_TOTALS_PER_CUSTOMER,
     "purchase_totals_by_state": PURCHASE_TOTALS_PER_STATE,
     "weather_missing_spells": WEATHER_SPELLS,
+    "purchase_ledger": LEDGER,
+    "purchase_customer_as_of": ADDRESS_OF_THE_DAY,
+    "exchange_api_outages": API_OUTAGES,
+    "purchase_cohorts": COHORTS,
 }

@@ -38,11 +38,11 @@ from scrubline.sources.tables import read_table
 WINDOW, START = 200, 64
 PLACES = WINDOW - START + 1
 """Places of a window where its anchor can be."""
-BLOCK_BITS = 20
-"""Texts are hashed in blocks of up to a mebibyte."""
-RUN_SUFFIXES, MERGE_SUFFIXES = 100_000, 20_000
+BLOCK_BITS = 18
+"""Texts are hashed in blocks of up to 256 KiB."""
+RUN_SUFFIXES, MERGE_SUFFIXES = 50_000, 20_000
 """Suffixes in a sorted run at most, and in a merge on average; a start with more than a merge's is crowded."""
-COUNTED_WINDOWS = 200_000
+COUNTED_WINDOWS = 100_000
 """Windows at crowded starts that a task holds before it sends them on."""
 _ODD = 0x9E3779B97F4A7C15
 

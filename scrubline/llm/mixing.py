@@ -27,8 +27,11 @@ EVIDENCE_WORDS = 400
 TRAINING_DOCUMENTS = 20_000
 ROUNDS, TOLERANCE = 25, 1e-4
 DOMAINS = ("general", "noisy", "toxic")
-REMAINS = {"noisy": 0.1, "toxic": 0.1}
-"""What is to remain, by default, of the share of tokens that these domains have; the others take the rest."""
+REMAINS = {"noisy": 0.5, "toxic": 0.5}
+"""What is to remain, by default, of the share of tokens that these domains have; the others take the rest.
+
+Much less can only be reached by leaving out clean documents that the classifier is unsure of.
+"""
 
 
 def words_of(text: Column) -> Column:
@@ -148,7 +151,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] | Non
 
     ``labelled`` has text and domain. ``targets`` gives each domain's share of
     the tokens; shares are scaled to sum to 1. By default the DOMAINS are mixed so
-    that noisy and toxic text becomes rare. A rate of 2 means using the
+    that noisy and toxic text becomes rarer. A rate of 2 means using the
     document twice, 0 leaving it out; the corpus keeps its size. off_target, the
     same in all rows, is the greatest difference that is left between a domain's
     share and its target. Without tokens all rates are 1. Columns of these four

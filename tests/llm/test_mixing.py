@@ -53,5 +53,6 @@ def test_unwanted_domains_become_rarer_by_default(spark):
     texts = [prose(rng, 100, letters[d]) for d in ["general"] * 40 + ["noisy"] * 5 + ["toxic"]]
     rows = mixing.mix(spark.createDataFrame(document_rows(texts), DOCUMENTS), labelled).collect()
     rates = {r["doc_id"]: r["rate"] for r in rows}
-    assert min(rates[i] for i in range(40)) > 1 and max(rates[i] for i in range(40, 46)) < 0.2
+    assert min(rates[i] for i in range(40)) > 1
+    assert all(abs(rates[i] - mixing.REMAINS["noisy"]) < 0.05 for i in range(40, 46))
     assert rows[0]["off_target"] < 0.001

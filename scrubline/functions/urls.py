@@ -18,8 +18,7 @@ def _without_dots(path: str) -> str:
     kept: list[str] = []
     for segment in segments:
         if segment == "..":
-            if len(kept) > 1:
-                kept.pop()
+            kept[-1:] = [""] if len(kept) == 1 else []
         elif segment != ".":
             kept.append(segment)
     if segments[-1] in (".", ".."):

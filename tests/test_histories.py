@@ -122,6 +122,7 @@ def test_links_resolve_as_the_rfc_says():
     assert {link: resolve("http://a/b/c/d;p?q", link) for link in RFC_EXAMPLES} == RFC_EXAMPLES
     assert resolve("http://a", "g") == "http://a/g"
     assert resolve("http://a/b", "?") == "http://a/b?"
+    assert [resolve("http://a/b", k) for k in ("http:x/../g", "http:../g", "http:x/..", "http:x/y/../g")] == ["http:/g", "http:g", "http:/", "http:x/g"]
 
 
 def test_link_status_counts_links_and_pages(spark):

@@ -9,22 +9,35 @@ from scrubline.llm import license_scan
 from tests.llm.corpus import DOCUMENTS, document_rows, odd_texts, prose
 
 
+def bigrams(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
 def expected(text):
-    found = {}
-    for unit in [*(text or "").split("\n"), (text or "").replace("\n", " ")]:
-        words = re.findall(r"[^\W_]+", unit.lower())
-        own = [f"{a} {b}" for a, b in zip(words, words[1:])]
-        for name, template in license_scan.TEMPLATES:
-            other = set(license_scan.template_bigrams(template))
-            dice = 2 * len(set(own) & other) / (len(own) + len(other))
-            if dice >= 0.8:
-                found[name] = max(found.get(name, 0), dice)
-    for name, template in license_scan.TEMPLATES:  # own has the whole text here
-        other, n = set(license_scan.template_bigrams(template)), len(license_scan.template_words(template)) - 1
-        for i in range(len(own) - n + 1 if len(set(own) & other) * 2 >= 0.8 * (n + len(other)) else 0):
-            dice = 2 * len(set(own[i : i + n]) & other) / (n + len(other))
-            if dice >= 0.8:
-                found[name] = max(found.get(name, 0), dice)
+    own, found = bigrams(text or ""), {}
+    places, at = [(0, len(own))], 0
+    for line in (text or "").split("\n"):
+        n = len(re.findall(r"[^\W_]+", line.lower()))
+        places, at = places + [(at, at + n - 1)] * (n > 0), at + n
+    templates = [(name, set(bigrams(t)), len(bigrams(t))) for name, t in license_scan.TEMPLATES]
+    for family in license_scan.families([license_scan.template_bigrams(t) for _, t in license_scan.TEMPLATES]):
+        matches = []
+        for name, other, n in [templates[i] for i in family]:
+            runs = [(i, i + n) for i in range(len(own) - n + 1) if own[i] in other or i == len(own) - n]
+            for begin, end in places + runs:
+                dice = 2 * len(set(own[begin:end]) & other) / (end - begin + len(other))
+                matches += [(begin, end, dice, name)] * (dice >= 0.8)
+        groups = []
+        for m in sorted(matches):
+            best = groups and max(reversed(groups[-1]), key=lambda x: x[2])
+            if best and 2 * (min(best[1], m[1]) - max(best[0], m[0])) > min(best[1] - best[0], m[1] - m[0]):
+                groups[-1].append(m)
+            else:
+                groups.append([m])
+        for group in groups:
+            top = max(m[2] for m in group)
+            found |= {m[3]: max(found.get(m[3], 0), top) for m in group if m[2] == top}
     return [(k, round(v, 9)) for k, v in sorted(found.items())]
 
 
@@ -34,7 +47,7 @@ def test_matches_comparison_with_every_template(spark):
     for _, notice in license_scan.TEMPLATES:
         words = notice.split()
         texts += [notice, notice.upper().replace(" ", "  "), prose(rng, 30) + "\n" + notice + "\n" + prose(rng, 9)]
-        texts += [" ".join(words[:-1]), "\n".join(words), " ".join(words * 2), "\n".join([notice, license_scan.TEMPLATES[2][1]])]
+        texts += [" ".join(words[:-1]), "\n".join(words), " ".join(words * 2), "\n".join([notice, "Released under the MIT License."])]
     docs = spark.createDataFrame(document_rows(texts), DOCUMENTS)
     rows = license_scan.scan_licenses(docs).collect()
     assert len(rows) == len(texts)
@@ -44,7 +57,7 @@ def test_matches_comparison_with_every_template(spark):
 
 def test_notices_across_lines_and_inside_paragraphs(spark):
     rng = random.Random(6)
-    notices = dict(license_scan.TEMPLATES[::-1]) | {"MIT": license_scan.MIT_TEXT, "GPL-3.0": license_scan.TEMPLATES[7][1]}
+    notices = dict(license_scan.TEMPLATES[::-1]) | {"MIT": license_scan.MIT_TEXT}
     texts, names = [], []
     for name, notice in notices.items():
         words = notice.split()
@@ -53,7 +66,18 @@ def test_notices_across_lines_and_inside_paragraphs(spark):
         names += [name, name]
     rows = license_scan.scan_licenses(spark.createDataFrame(document_rows(texts), DOCUMENTS)).collect()
     for r in rows:
-        assert names[r["doc_id"]] in [x["license"] for x in r["licenses"]], texts[r["doc_id"]]
+        assert [names[r["doc_id"]]] == [x["license"] for x in r["licenses"]], texts[r["doc_id"]]
+
+
+def test_close_relatives_are_told_apart(spark):
+    rng = random.Random(7)
+    notices = [(name, text) for name, text in license_scan.TEMPLATES if name.startswith(("CC", "GPL", "LGPL", "AGPL"))]
+    texts = [form for _, n in notices for form in (n, prose(rng, 40) + "\n" + n, prose(rng, 40) + " " + n + " " + prose(rng, 40))]
+    texts.append("Creative Commons Attribution 4.0 International Public License\n" + notices[0][1])
+    rows = license_scan.scan_licenses(spark.createDataFrame(document_rows(texts), DOCUMENTS)).collect()
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in rows}
+    assert found.pop(len(texts) - 1) == ["CC-BY-4.0", notices[0][0]]
+    assert found == {i: [notices[i // 3][0]] for i in range(len(texts) - 1)}
 
 
 def test_empty_table(spark):

@@ -7,7 +7,7 @@ Each participant in turn takes the assistant's part: their turns become
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.sources.tables import read_table
@@ -27,9 +27,10 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     A part holds 64 turn numbers, so that a dialogue of any length is rendered
     in bounded rows; parts follow one another in the order of part and split.
-    split is 0 unless repeated turn numbers put more than about 512 rows into a
-    part, which then go to several splits. Rows with equal turn numbers are
-    ordered by speaker and text, and repeated rows stay. A null text is
+    split is 0 unless repeated turn numbers put more than 512 rows into a part,
+    which then go to splits of about 512, in the order of their turns. Rows with
+    equal turn numbers are ordered by speaker and text within a split, and
+    repeated rows stay. A null text is
     rendered as empty, a null speaker as the participant ``unknown``; turns
     without a number come first, in part -1. A dialogue with system turns only has no participant
     and gives no row.
@@ -43,16 +44,19 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(-1)).cast("long").alias("part"),
     )
     participants = rows.where(F.col("_from") != SYSTEM).select("conv_id", F.col("_from").alias("speaker")).distinct()
+    # At most 64 rows per part, so the windows stay small however crowded the part is.
+    part = Window.partitionBy("conv_id", "part")
     crowded = (
-        rows.groupBy("conv_id", "part")
-        .agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_splits"))
-        .where("_splits > 1")
-        .select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), "_splits")
+        rows.groupBy("conv_id", "part", "turn")
+        .agg(F.count("*").alias("_rows"))
+        .withColumns({"_before": F.sum("_rows").over(part.orderBy("turn")) - F.col("_rows"), "_all": F.sum("_rows").over(part)})
+        .where(F.col("_all") > ROWS_PER_PART)
+        .select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), "_rows", "_before")
     )
-    spread = F.pmod(F.xxhash64("turn", "_from", "_said", "_row"), F.coalesce("_splits", F.lit(1)))
+    place = F.col("_before") + F.pmod(F.xxhash64("_from", "_said", "_row"), "_rows")
     dealt = rows.join(
-        crowded, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("part") == F.col("_part")), "left"
-    ).withColumn("split", spread)
+        crowded, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("turn").eqNullSafe(F.col("_turn")), "left"
+    ).withColumn("split", F.coalesce(F.floor(place / ROWS_PER_PART), F.lit(0)))
     seen = dealt.join(
         participants.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id"))
     )

@@ -34,5 +34,15 @@ def test_long_crowded_and_odd_dialogues_lose_no_turn(spark):
     assert "".join(t for _, t in first).count("assistant") == 100
 
 
+def test_crowded_parts_are_read_in_order_of_turns(spark):
+    # Many invented dialogues under one id, so that each turn number repeats.
+    rows = [(7, turn, "ab"[turn % 2], f"{turn}.") for turn in range(100) for _ in range(30)] + [(7, 40, "a", "40.")] * 1500
+    found = perspectives.rotate_perspectives(spark.createDataFrame(rows, TURNS)).where("speaker = 'a'").collect()
+    read = "".join(r["text"] for r in sorted(found, key=lambda r: (r["part"], r["split"])))
+    turns = [int(line.split(".")[0]) for line in read.split("\n")[1::2]]
+    assert turns == sorted(r[1] for r in rows)
+    assert max(r["n_turns"] for r in found) < 800
+
+
 def test_empty_table(spark):
     assert perspectives.rotate_perspectives(spark.createDataFrame([], TURNS)).collect() == []

@@ -93,9 +93,11 @@ def record_formats(responses: DataFrame) -> DataFrame:
     with their JSON types, in order of name. If a record repeats a field, its
     last value counts. Elements that are not JSON objects are no records.
     """
-    texts = succeeded(responses).select(
-        "requested_at", F.explode(F.from_json("body", "data array<string>")["data"]).alias("_text")
-    )
+    elements = F.from_json("body", "data array<string>")["data"]
+    # A text element is not told from an object by its content. Variants refuse repeated fields, so they only serve for this.
+    values = F.coalesce(F.from_json("body", "data array<variant>", {"mode": "PERMISSIVE"})["data"], F.array().cast("array<variant>"))
+    objects = F.zip_with(elements, values, lambda e, v: F.when(F.schema_of_variant(v) == "STRING", None).otherwise(e))
+    texts = succeeded(responses).select("requested_at", F.explode(objects).alias("_text"))
     fields = texts.select("requested_at", F.map_entries(F.from_json("_text", "map<string, variant>")).alias("_fields"))
     names = F.col("_fields.key")
     last = F.filter("_fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))

@@ -57,10 +57,10 @@ def test_change_log_follows_each_customer(spark, data_dir, scale):
 
 def test_field_profile_counts_every_record(spark):
     day = dt.datetime(2025, 1, 1)
-    # Made-up responses: a repeated field, an element that is no record, a truncated body and a failed call.
+    # Made-up responses: a repeated field, elements that are no records, a truncated body and a failed call.
     bodies = [
         (200, '{"data": [{"a": 1, "b": "1", "\\u0061": null}, 5, {"b": {"x": 1}}]}'),
-        (200, '{"data": [{"b": [1.5], "c": true}, {}]}'),
+        (200, '{"data": [{"b": [1.5], "c": true}, {}, "{\\"z\\": 1}"]}'),
         (200, '{"data": [{"z": 1}'),
         (500, '{"data": [{"z": 1}]}'),
     ]

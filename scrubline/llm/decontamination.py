@@ -17,8 +17,12 @@ from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
 
 WINDOW, SHINGLE = 13, 5
-FILTER_BITS = 1 << 20
-"""Size of the bit filter that spares most document positions the join, whatever the benchmark's size."""
+FILTER_BITS, MAX_FILTER_BITS = 1 << 20, 1 << 26
+"""Least and greatest size of the bit filter that spares most document positions the join.
+
+It has at least 12 bits for each of the benchmark's shingles, up to 5.6 million of them
+(8 MB); beyond, more positions pass and are sorted out by the join.
+"""
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -56,25 +60,38 @@ def _window_shingles(windows: DataFrame, length: int) -> DataFrame:
     return own.select("window", "size", F.posexplode(_shingles("hashes", length)).alias("offset", "shingle"))
 
 
+def _filter_places(shingle: Column, size: int) -> list[Column]:
+    """The three bits that stand for a shingle, from different parts of its hash."""
+    return [F.pmod(F.shiftrightunsigned(shingle, shift), F.lit(size)) for shift in (0, 19, 38)]
+
+
 def _bit_filter(shingles: DataFrame) -> list[int]:
-    """Bits of all shingles, packed into longs; at most FILTER_BITS / 64 rows reach the driver."""
-    bit = F.pmod("shingle", F.lit(FILTER_BITS))
-    rows = shingles.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(shingle, {FILTER_BITS}L) % 64 AS INT))")).alias("bits")
+    """Bits of all shingles, packed into longs; at most MAX_FILTER_BITS / 64 rows reach the driver, one after another."""
+    distinct = shingles.select("shingle").distinct()
+    size = min(max(FILTER_BITS, 1 << (12 * distinct.count()).bit_length()), MAX_FILTER_BITS)
+    places = distinct.select(F.explode(F.array(*_filter_places(F.col("shingle"), size))).alias("place"))
+    rows = places.groupBy(F.shiftright("place", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS INT))")).alias("bits")
     )
-    packed = [0] * (FILTER_BITS // 64)
-    for row in rows.collect():
+    packed = [0] * (size // 64)
+    for row in rows.toLocalIterator():
         packed[row["at"]] = row["bits"]
     return packed
 
 
+def _passes(shingle: Column, packed: list[int]) -> Column:
+    """Whether all bits of a shingle are set: true for those in the filter, and for few others."""
+    bits = array_literal(packed, "bigint")
+    is_set = lambda place: F.getbit(F.get(bits, F.shiftright(place, 6).cast("int")), F.pmod(place, F.lit(64)).cast("int")) == 1
+    return F.forall(F.array(*_filter_places(shingle, 64 * len(packed))), is_set)
+
+
 def _positions(words: DataFrame, shingles: DataFrame, length: int) -> DataFrame:
     """Document positions of the windows' shingles, each with the words around it."""
-    bits = array_literal(_bit_filter(shingles), "bigint")
-    passes = lambda s: F.getbit(F.get(bits, F.shiftright(F.pmod(s["shingle"], F.lit(FILTER_BITS)), 6).cast("int")), (F.pmod(s["shingle"], F.lit(64))).cast("int")) == 1
+    packed = _bit_filter(shingles)
     hashed = words.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
     every = F.transform(_shingles("_hashes", length), lambda h, i: F.struct(h.alias("shingle"), i.alias("at")))
-    near = hashed.withColumn("_near", F.filter(every, passes)).drop("_hashes")
+    near = hashed.withColumn("_near", F.filter(every, lambda s: _passes(s["shingle"], packed))).drop("_hashes")
     first = lambda at: F.greatest(at - (WINDOW - 1), F.lit(0))
     around = lambda s: F.struct(s["shingle"], s["at"], first(s["at"]).alias("begin"), F.slice("_words", first(s["at"]) + 1, F.lit(2 * WINDOW)).alias("around"))
     rows = near.select("doc_id", "_text", F.inline(F.transform("_near", around)))

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from scrubline.llm import decontamination
 from tests.llm.corpus import DOCUMENTS, document_rows, odd_texts, prose
 
@@ -53,3 +55,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r["contaminated"] for r in decontamination.contamination(docs, none).collect()] == [False]
     assert decontamination.contamination(docs.limit(0), none).collect() == []
+
+
+def test_filter_grows_with_the_benchmark(spark):
+    hashes = spark.range(1_000_000).select("id", F.xxhash64("id").alias("shingle"))
+    packed = decontamination._bit_filter(hashes.where("id < 300000"))
+    assert 64 * len(packed) >= 12 * 300_000
+    passed = hashes.where(decontamination._passes(F.col("shingle"), packed)).groupBy(F.col("id") < 300_000).count().collect()
+    counts = {known: n for known, n in passed}
+    assert counts[True] == 300_000
+    assert counts.get(False, 0) < 0.02 * 700_000

@@ -17,9 +17,45 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubline.plans import customers, exchanges, pages, purchase_files, purchase_tables, purchase_totals, purchases, weather
+from scrubline.plans import (
+    active_customers,
+    api_outages,
+    customer_erasure,
+    customer_links,
+    customer_moves,
+    customers,
+    daily_refresh,
+    exchanges,
+    page_depth,
+    pages,
+    purchase_checks,
+    purchase_files,
+    purchase_histories,
+    purchase_tables,
+    purchase_totals,
+    purchases,
+    weather,
+)
 
-_MODULES = (purchases, purchase_tables, purchase_totals, purchase_files, customers, weather, exchanges, pages)
+_MODULES = (
+    active_customers,
+    api_outages,
+    customer_erasure,
+    customer_links,
+    customer_moves,
+    customers,
+    daily_refresh,
+    exchanges,
+    page_depth,
+    pages,
+    purchase_checks,
+    purchase_files,
+    purchase_histories,
+    purchase_tables,
+    purchase_totals,
+    purchases,
+    weather,
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -32,8 +32,12 @@ def change_partitions(
     partition as it is. A partition without rows afterwards is dropped. What
     reaches the driver is one value per touched partition.
     """
+    return _change_where_found(spark, table, column, spark.table(table).where(touched), change)
+
+
+def _change_where_found(spark: SparkSession, table: str, column: str, found: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list:
     rows = spark.table(table)
-    values = [r[0] for r in rows.where(touched).select(column).distinct().collect()]
+    values = [r[0] for r in found.select(column).distinct().collect()]
     if not values:
         return []
     changed = change(rows.where(F.col(column).isin(values))).select(*rows.columns)
@@ -54,3 +58,13 @@ def update_partitions(spark: SparkSession, table: str, column: str, assignments:
 def delete_partition_rows(spark: SparkSession, table: str, column: str, where: Column) -> list:
     """SQL DELETE ... WHERE, rewriting only partitions with a matching row; returns these."""
     return change_partitions(spark, table, column, where, lambda rows: delete_where(rows, where))
+
+
+def delete_keys(spark: SparkSession, table: str, column: str, keys: DataFrame, key: str) -> list:
+    """Delete the rows whose ``key`` is in ``keys``, rewriting only partitions that hold one; returns these.
+
+    ``keys`` must not be derived from ``table``, since it is read again while the table changes.
+    """
+    listed = keys.select(key)
+    found = spark.table(table).join(listed, key, "left_semi")
+    return _change_where_found(spark, table, column, found, lambda rows: rows.join(listed, key, "left_anti"))

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from scrubline.operators import dedup
 from scrubline.operators.tables import Table
-from scrubline.session import run_database
+from scrubline.session import checkpoint_dir, run_database
 from scrubline.sources import api_responses as api
 from scrubline.sources.tables import read_table
 
@@ -98,6 +98,33 @@ def exchange_rank_history(spark: SparkSession, folder: str) -> DataFrame:
     return rank_history(listed.select("id", "response_id", "requested_at", "r.rank"))
 
 
+def market_shares(listings: DataFrame) -> DataFrame:
+    """Per day with listings, every exchange's last known volume and its share of the day's total.
+
+    ``listings`` has id, requested_at, response_id, pos and volumeUsd. A volume
+    counts from its day to the day before the exchange's next one, so each is
+    spread over these days directly instead of being looked up for every day.
+    share is null on a day whose volumes add up to 0.
+    """
+    checkpoint_dir(listings.sparkSession)  # makes sure that there is one
+    volume = F.when(F.col("volumeUsd").isNotNull(), F.struct("requested_at", "response_id", "pos", "volumeUsd"))
+    listed = listings.where(F.col("id").isNotNull()).groupBy("id", F.to_date("requested_at").alias("listed_on"))
+    daily = listed.agg(F.max(volume)["volumeUsd"].alias("volume_usd")).checkpoint()
+    # One row per day; the days are numbered, so that those without listings take no room.
+    days = daily.select(F.col("listed_on").alias("day")).distinct().withColumn("_day", F.row_number().over(Window.orderBy("day")))
+    known = daily.where("volume_usd IS NOT NULL").join(days.withColumnRenamed("day", "listed_on"), "listed_on")
+    following = F.lead("_day").over(Window.partitionBy("id").orderBy("_day"))
+    until = known.withColumn("_until", F.coalesce(following - 1, F.lit(days.count())))
+    spread = until.withColumn("_day", F.explode(F.sequence("_day", "_until"))).join(days, "_day")
+    total = F.sum("volume_usd").over(Window.partitionBy("day"))
+    return spread.select("day", "id", "volume_usd", "listed_on", F.try_divide("volume_usd", total).alias("share"))
+
+
+def exchange_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exchange's share of the traded volume from day to day, by its last known volume."""
+    return market_shares(api.typed_records(api.raw_records(responses(spark, folder))))
+
+
 def field_profile(raw: DataFrame) -> DataFrame:
     """Which fields the records of successful responses carry, with which JSON types, and since when.
 

@@ -45,21 +45,22 @@ FILE_ORDER = ("load_id", "line_no")
 # ---------------------------------------------------------------------------
 
 
+def bounded_rows(df: DataFrame) -> DataFrame:
+    """Distinct purchases with missing ages and amounts filled, those out of bounds dropped."""
+    filled = cleaning.fill_missing(dedup.distinct_rows(df, PURCHASE_COLUMNS), FILLS)
+    return cleaning.keep_within_bounds(filled, BOUNDS)
+
+
 def clean_rows(df: DataFrame) -> DataFrame:
     """Staged clean: distinct rows, fill, bounds, binary gender, names split on single spaces."""
-    return (
-        dedup.distinct_rows(df, PURCHASE_COLUMNS)
-        .transform(lambda d: cleaning.fill_missing(d, FILLS))
-        .transform(lambda d: cleaning.keep_within_bounds(d, BOUNDS))
-        .select(
-            "customer_id",
-            text.split_field("customer_name", 1).alias("first_name"),
-            text.split_field("customer_name", 2).alias("last_name"),
-            "age",
-            recode.recode_or_default("gender", "Female", 0, 1).cast("int").alias("gender_binary"),
-            "purchase_amount",
-            "purchase_date",
-        )
+    return bounded_rows(df).select(
+        "customer_id",
+        text.split_field("customer_name", 1).alias("first_name"),
+        text.split_field("customer_name", 2).alias("last_name"),
+        "age",
+        recode.recode_or_default("gender", "Female", 0, 1).cast("int").alias("gender_binary"),
+        "purchase_amount",
+        "purchase_date",
     )
 
 

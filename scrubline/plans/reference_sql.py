@@ -425,6 +425,31 @@ SELECT cohort, CAST(date_diff('month', cohort, purchase_date) AS INTEGER) AS mon
 FROM lines JOIN firsts USING (customer_id) GROUP BY cohort, months_after
 """
 
+MARKET_SHARES = f"""
+WITH listed AS (
+  SELECT id, requested_at, response_id, pos, volumeUsd, CAST(requested_at AS DATE) AS day
+  FROM ({EXCHANGE_RECORDS}) x JOIN exchange_responses USING (response_id) WHERE id IS NOT NULL
+), daily AS (
+  SELECT id, day, volumeUsd FROM listed WHERE volumeUsd IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY requested_at DESC, response_id DESC, pos DESC) = 1
+), known AS (
+  SELECT d.day, id, volumeUsd AS volume_usd, v.day AS listed_on
+  FROM (SELECT DISTINCT day FROM listed) d JOIN daily v ON v.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, id ORDER BY v.day DESC) = 1
+)
+SELECT *, volume_usd / nullif(sum(volume_usd) OVER (PARTITION BY day), 0) AS share FROM known
+"""
+
+DORMANT_CUSTOMERS = """
+WITH dormant AS (
+  SELECT customer_id, count(*) AS n_purchases FROM purchase_rows WHERE customer_id IS NOT NULL
+  GROUP BY customer_id HAVING max(purchase_date) < DATE '2025-12-31' - 365
+)
+SELECT *, (SELECT count(*) FROM customer_accounts a WHERE a.customer_id = d.customer_id) AS n_accounts,
+       (SELECT count(*) FROM customer_account_updates u WHERE u.customer_id = d.customer_id) AS n_updates
+FROM dormant d
+"""
+
 SQL_BY_JOB = {
     "clean_purchases": STAGED_CLEAN_ROWS,
     "purchase_report": STAGED_REPORT,
@@ -487,4 +512,6 @@ SQL_BY_JOB = {
     "purchase_customer_as_of": ADDRESS_OF_THE_DAY,
     "exchange_api_outages": API_OUTAGES,
     "purchase_cohorts": COHORTS,
+    "exchange_market_share": MARKET_SHARES,
+    "customer_erasure": DORMANT_CUSTOMERS,
 }

@@ -9,6 +9,10 @@ after a failure between write and commit, is never loaded twice. The target
 is partitioned by load_id, and the anti-join lists and reads only the folders of
 the batch's own loads, so a batch costs the same however large the target has
 grown. No unbounded streaming state is kept.
+
+A micro-batch takes files up to a total size, so a backlog of many small files
+takes few batches. Each load's lines go to as few files as their number allows,
+since every file of the target has to be listed by those who read it.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ CLEANED_SCHEMA = (
 )
 COLUMNS = [c.split()[0] for c in CLEANED_SCHEMA.split(", ")]
 LINE_KEY = ["load_id", "line_no"]
+LINES_PER_FILE = 1_000_000
+"""A load's lines are written in files of up to so many; a larger load is spread over several tasks."""
 
 
 def clean_row_rules(df: DataFrame) -> DataFrame:
@@ -71,8 +77,7 @@ def append_new_lines(target: str):
         # (a hash aggregate). The batch is kept for the two actions below.
         lines = batch.distinct().persist()
         try:
-            # A file holds lines of one load, so a micro-batch has at most as
-            # many loads as files. Only their folders are listed and read,
+            # Only the folders of the batch's own loads are listed and read,
             # however many loads the target holds.
             loads = [r["load_id"] for r in lines.select("load_id").distinct().collect()]
             folders = _existing(spark, [f"{target}/load_id={load}" for load in loads])
@@ -80,7 +85,8 @@ def append_new_lines(target: str):
             if folders:
                 loaded = spark.read.schema(CLEANED_SCHEMA).option("basePath", target).parquet(*folders)
                 new = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti")
-            new.select(*COLUMNS).write.mode("append").partitionBy("load_id").parquet(target)
+            new = new.select(*COLUMNS).repartition("load_id", F.floor(F.col("line_no") / LINES_PER_FILE))
+            new.write.mode("append").partitionBy("load_id").parquet(target)
         finally:
             lines.unpersist()
 
@@ -93,18 +99,19 @@ def start_ingest(
     schema: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 16,
+    bytes_per_batch: int = 256 << 20,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest of purchase files under ``landing`` into ``target``.
 
     ``schema`` is the landed files' schema (the purchase_rows columns).
-    With ``available_now`` the query processes what has landed and stops;
-    otherwise it keeps running every ``files_per_batch`` files.
+    A micro-batch takes files of ``bytes_per_batch`` in all, and at least one. With
+    ``available_now`` the query processes what has landed and stops; otherwise
+    it keeps running.
     """
     # An empty append creates the target on first use and changes nothing later.
     spark.createDataFrame([], CLEANED_SCHEMA).write.mode("append").partitionBy("load_id").parquet(target)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
     writer = (
         clean_row_rules(stream)
         .writeStream.foreachBatch(append_new_lines(target))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -35,6 +36,19 @@ def test_ingest_loads_each_line_once_across_restarts(spark):
     assert by_line[10]["gender_binary"] == 1 and 8 not in by_line
 
 
+def test_many_small_files_take_one_batch_and_one_file_per_load(spark):
+    base = _folder()
+    rows = edge_rows(spark)
+    loads = spark.range(2).withColumnRenamed("id", "load")
+    landed = rows.crossJoin(loads).withColumn("load_id", F.col("load").cast("bigint")).select(*rows.columns)
+    landed.repartition(20, "load_id", "line_no").write.option("maxRecordsPerFile", 1).parquet(f"{base}/landing")
+    assert len(glob.glob(f"{base}/landing/*.parquet")) > 16
+    result = purchase_ingest.ingest_available(spark, f"{base}/landing", SCHEMA, f"{base}/target", f"{base}/ckpt")
+    assert result.count() == purchase_ingest.clean_row_rules(landed).count()
+    assert len(glob.glob(f"{base}/ckpt/commits/[0-9]*")) == 1
+    assert len(glob.glob(f"{base}/target/load_id=*/*.parquet")) == 2
+
+
 def _responses(spark, rows):
     df = spark.createDataFrame(
         rows, "response_id bigint, requested_at string, endpoint string, status_code int, body string"

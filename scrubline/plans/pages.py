@@ -10,8 +10,13 @@ from scrubline.sources import html_links
 from scrubline.sources.tables import read_table
 
 
+HTML_PER_BATCH = 4 << 20
+"""Bytes of html that go to Python at a time; as many pages as usual rows would fill its memory."""
+
+
 def fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages fetched with status 200 that have html."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HTML_PER_BATCH)
     pages = read_table(spark, folder, "scraped_pages")
     return pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
 

@@ -6,8 +6,10 @@ import json
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from scrubline.plans import pages as page_jobs
 from scrubline.sources import api_responses as api
 from scrubline.sources import csv_files, html_links
 from scrubline.operators.tables import Table
@@ -37,6 +39,20 @@ def test_anchor_hrefs_tokenize_like_a_parser():
     assert html_links.anchor_hrefs(None) is None
 
 
+def test_large_pages_go_to_python_a_few_at_a_time(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pages = spark.range(0, 40, 1, 1).selectExpr("id AS page_id", "200 AS status_code", "repeat('<p>', 350000) AS html")
+    pages.write.parquet(f"{folder}/scraped_pages.parquet")
+
+    @F.pandas_udf("int")
+    def batch_size(html: pd.Series) -> pd.Series:
+        return pd.Series([len(html)] * len(html))
+
+    sizes = page_jobs.fetched_pages(spark, folder).select(batch_size("html").alias("n"))
+    largest, count = sizes.agg(F.max("n"), F.count("n")).first()
+    assert largest <= 6 and count == 40
+
+
 def test_page_links_rows_in_page_order(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, "<p>no links</p>"), (3, None)], "page_id bigint, html string")
     got = [(r["page_id"], r["pos"], r["href"]) for r in html_links.page_links(pages).orderBy("page_id", "pos").collect()]

@@ -32,14 +32,17 @@ def pick_per_key(
     ``order`` are decided by their remaining columns, so the result is
     deterministic. Columns keep their names, order and types.
     """
-    others = [c for c in df.columns if c not in keys]
+    # Columns named in the order are packed once, for the order.
+    ordered = {o: f"_pick.o{i}" for i, o in enumerate(order) if isinstance(o, str) and o in df.columns and o not in keys}
+    others = [c for c in df.columns if c not in keys and c not in ordered]
     packed = F.struct(
         *[col(o).alias(f"o{i}") for i, o in enumerate(order)],
-        F.struct(*others).alias("row"),
+        *([F.struct(*others).alias("row")] if others else []),
     )
     pick = F.max(packed) if largest else F.min(packed)
     picked = df.groupBy(*keys).agg(pick.alias("_pick"))
-    return picked.select(*keys, "_pick.row.*").select(*df.columns)
+    row = [F.col(place).alias(c) for c, place in ordered.items()] + (["_pick.row.*"] if others else [])
+    return picked.select(*keys, *row).select(*df.columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -89,10 +92,12 @@ def discarded_by_keep_first(
     Every aggregate here is a hash aggregate with a map-side phase: the
     first line per key is the minimum of the packed pair, and copies of a
     first line are counted by grouping on all columns. ``first_lines``, the
-    ``line`` columns of rows already kept (for example a written keep-first
-    table), saves finding them again.
+    rows already kept (for example a written keep-first table), saves finding
+    them again, and their copies are then counted by ``line`` alone, so that
+    only these two columns are shuffled for it.
     """
     high, low = line
+    kept = first_lines
     if first_lines is None:
         first_lines = (
             df.groupBy(*keys)
@@ -102,10 +107,15 @@ def discarded_by_keep_first(
     else:
         first_lines = first_lines.select(high, low)
     not_first = df.join(first_lines, on=[high, low], how="left_anti")
+    counted = df.columns if kept is None else [high, low]
     first_copies = (
-        df.join(first_lines, on=[high, low], how="left_semi")
-        .groupBy(*df.columns)
+        df.select(*counted)
+        .join(first_lines, on=[high, low], how="left_semi")
+        .groupBy(*counted)
         .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .where("_extra > 0")
     )
+    if kept is not None:
+        first_copies = kept.select(*df.columns).join(first_copies, on=[high, low])
     extra = repeat_rows(first_copies, "_extra").select(*df.columns)
     return not_first.select(*df.columns).unionByName(extra)

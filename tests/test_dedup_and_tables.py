@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from collections import Counter
 
 import pytest
@@ -61,6 +62,18 @@ def test_kept_and_discarded_partition_the_input(skewed):
     assert Counter(tuple(r) for r in given.collect()) == Counter(tuple(r) for r in discarded.collect())
 
 
+def test_whole_rows_are_shuffled_once_for_the_discarded(spark, skewed):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    skewed.write.parquet(f"{folder}/every")
+    dedup.keep_first(skewed, ["customer_id"], ["load_id", "line_no"]).write.parquet(f"{folder}/kept")
+    every, kept = (spark.read.parquet(f"{folder}/{name}") for name in ("every", "kept"))
+    discarded = dedup.discarded_by_keep_first(every, ["customer_id"], ["load_id", "line_no"], first_lines=kept)
+    plan = discarded._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and f"{folder}/every" in line]
+    assert len(scans) == 2 and sum("v:string" in line for line in scans) == 1
+    assert Counter(tuple(r) for r in kept.unionByName(discarded).collect()) == Counter(tuple(r) for r in skewed.collect())
+
+
 def test_repeat_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 5), ("b", 0), ("c", 2500)], "k string, n long")
     got = Counter(r["k"] for r in dedup.repeat_rows(df, "n", chunk=100).collect())

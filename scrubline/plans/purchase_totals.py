@@ -17,9 +17,19 @@ TOTALS_SCHEMA = (
 )
 
 
+ROWS_PER_TASK = 1_000_000
+"""Rows among which one task looks for copies; it holds them in memory."""
+
+
 def _lines(rows: DataFrame) -> DataFrame:
-    """Each file line once; copies of a line are identical."""
-    return rows.select("load_id", "line_no", "customer_id", "purchase_amount", "purchase_date").distinct()
+    """Each file line once; copies of a line are identical.
+
+    The number of tasks follows the number of rows, so that a task needs no
+    more memory when there are more of them.
+    """
+    tasks = rows.count() // ROWS_PER_TASK + 1
+    columns = rows.select("load_id", "line_no", "customer_id", "purchase_amount", "purchase_date")
+    return columns.repartition(tasks, "load_id", "line_no").distinct()
 
 
 def _total(amount: str) -> F.Column:

@@ -16,6 +16,17 @@ from scrubline.sources.tables import purchase_rows
 from tests.rows import assert_same_rows
 
 
+def test_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(purchase_totals, "ROWS_PER_TASK", 100)
+    rows = spark.range(2000).selectExpr(
+        "id % 1000 div 500 AS load_id", "int(id % 1000) AS line_no", "id % 1000 AS customer_id",
+        "CAST(1 AS DECIMAL(12,2)) AS purchase_amount", "DATE'2024-01-01' AS purchase_date",
+    )
+    lines = purchase_totals._lines(rows)
+    assert lines.count() == 1000
+    assert lines.rdd.getNumPartitions() == 21
+
+
 def test_totals_do_not_depend_on_runs(spark, data_dir):
     rows = purchase_rows(spark, f"{data_dir}/odd")
     whole = purchase_totals.add_loads(Table(spark, run_database(spark, "once"), "totals"), rows)

@@ -21,7 +21,7 @@ from scrubline.llm.storage import stored
 from scrubline.sources.tables import read_table
 
 
-TEXTS_PER_BATCH = 1_000
+TEXTS_PER_BATCH = 250
 """Whole texts are long, so fewer rows than usual go to Python at a time."""
 
 

@@ -38,8 +38,8 @@ from scrubline.sources.tables import read_table
 WINDOW, START = 200, 64
 PLACES = WINDOW - START + 1
 """Places of a window where its anchor can be."""
-BLOCK_BITS = 18
-"""Texts are hashed in blocks of up to 256 KiB."""
+BLOCK_BITS = 16
+"""Texts are hashed in blocks of up to 64 KiB, since the arrays for a block take some 100 times its size."""
 RUN_SUFFIXES, MERGE_SUFFIXES = 50_000, 20_000
 """Suffixes in a sorted run at most, and in a merge on average; a start with more than a merge's is crowded."""
 COUNTED_WINDOWS = 100_000
@@ -149,7 +149,8 @@ def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Da
 
     def flush() -> pd.DataFrame:
         rows = []
-        for merge, suffixes in pending.items():
+        while pending:
+            merge, suffixes = pending.popitem()
             suffixes.sort()
             kept, doubles = [], []
             for x in suffixes:
@@ -165,7 +166,6 @@ def _sorted_runs(batches: Iterator[pd.DataFrame], merges: int) -> Iterator[pd.Da
                 ids, hashes = [x[2] for x in doubles], [x[3] for x in doubles]
                 spans = [x[4] - len(x[1]) for x in doubles], [x[4] + len(x[0]) for x in doubles]
                 rows.append((None, None, None, None, ids, hashes, None, *spans))
-        pending.clear()
         return pd.DataFrame(rows, columns=["merge", "shared", "rest", "left", "id", "text_hash", "at", "begin", "stop"])
 
     for batch in batches:

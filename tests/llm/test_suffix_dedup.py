@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -103,3 +104,13 @@ def test_empty_table(spark):
 def test_packed_strings_come_back():
     for parts in ([], [b""], [b"a", b"", b"\xff" * 1000, b"bc"]):
         assert suffix_dedup.unpacked(suffix_dedup.packed(parts), len(parts)) == parts
+
+
+def test_anchors_need_little_memory_beside_the_texts():
+    texts = [bytes(random.Random(i).choices(range(97, 123), k=2000)) for i in range(300)]
+    suffix_dedup.anchors(texts[:1])
+    tracemalloc.start()
+    suffix_dedup.anchors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20

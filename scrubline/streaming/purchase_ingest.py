@@ -22,6 +22,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from scrubline.functions import recode, text
 from scrubline.operators import cleaning
@@ -65,6 +66,22 @@ def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
     return [folder for folder, path in zip(folders, paths) if path.getFileSystem(settings).exists(path)]
 
 
+def _by_file(lines: DataFrame) -> DataFrame:
+    """``lines`` shuffled so that those of one target file meet in one task."""
+    return lines.withColumn("_file", F.floor(F.col("line_no") / LINES_PER_FILE)).repartition("load_id", "_file")
+
+
+def lines_once(batch: DataFrame) -> DataFrame:
+    """Every line of the batch once, each load's lines in as few tasks as its files.
+
+    Copies of a line are identical and belong to the same file, so they meet in the
+    one shuffle that the files need. They are found by sorting: a distinct at this
+    place would hold a task's rows twice.
+    """
+    copies = Window.partitionBy("load_id", "_file", *COLUMNS[1:]).orderBy("load_id")
+    return _by_file(batch).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*COLUMNS)
+
+
 def append_new_lines(target: str):
     """The micro-batch sink: append the batch's lines that ``target`` does not hold yet.
 
@@ -73,9 +90,8 @@ def append_new_lines(target: str):
 
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Copies of a line are identical, so a distinct keeps each line once
-        # (a hash aggregate). The batch is kept for the two actions below.
-        lines = batch.distinct().persist()
+        # The batch is kept for the two actions below.
+        lines = lines_once(batch).persist()
         try:
             # Only the folders of the batch's own loads are listed and read,
             # however many loads the target holds.
@@ -84,9 +100,9 @@ def append_new_lines(target: str):
             new = lines
             if folders:
                 loaded = spark.read.schema(CLEANED_SCHEMA).option("basePath", target).parquet(*folders)
-                new = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti")
-            new = new.select(*COLUMNS).repartition("load_id", F.floor(F.col("line_no") / LINES_PER_FILE))
-            new.write.mode("append").partitionBy("load_id").parquet(target)
+                # The join deals the lines anew.
+                new = _by_file(lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti"))
+            new.select(*COLUMNS).write.mode("append").partitionBy("load_id").parquet(target)
         finally:
             lines.unpersist()
 

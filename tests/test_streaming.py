@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,20 @@ def test_many_small_files_take_one_batch_and_one_file_per_load(spark):
     assert len(glob.glob(f"{base}/target/load_id=*/*.parquet")) == 2
 
 
+def test_lines_of_a_batch_are_shuffled_once(spark):
+    rows = purchase_ingest.clean_row_rules(edge_rows(spark))
+    # Copies go; lines without any text stay, and so do unlike ones under the same number.
+    unlike = rows.withColumns({"first_name": F.lit(None).cast("string"), "purchase_date": F.lit(None).cast("date")})
+    far = rows.withColumn("line_no", F.col("line_no") + purchase_ingest.LINES_PER_FILE)
+    batch = rows.unionByName(unlike).unionByName(far)
+    found = purchase_ingest.lines_once(batch.unionByName(batch).repartition(5))
+    file = F.col("line_no") >= purchase_ingest.LINES_PER_FILE
+    assert found.select(file, F.spark_partition_id()).distinct().count() == 2
+    assert Counter(tuple(r) for r in found.collect()) == Counter({tuple(r) for r in batch.collect()})
+    once = purchase_ingest.lines_once(spark.createDataFrame(batch.collect(), purchase_ingest.CLEANED_SCHEMA))
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def _responses(spark, rows):
     df = spark.createDataFrame(
         rows, "response_id bigint, requested_at string, endpoint string, status_code int, body string"

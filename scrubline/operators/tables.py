purchase_drop_name_columns: drop columns without writing the table again

Symptom: dropping two columns read and wrote every row of the purchases table.
Evidence: 17.1 million rows read for 4.3 million, in four passes: load, fill the new columns, drop them, read the result; the third only left two columns out.
Fix: the table's view leaves dropped columns out at once; the next change that writes rows leaves them out of the files, and an append or a new column writes such a version first.
Effect: at 1 GB of input CPU 513 -> 428 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.68 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2323 -> 1872 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 16.19 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 508 -> 431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.55 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ view, so a failed step leaves the previous version readable, and readers
 never see a half-written table. The version before the last change stays for
 queries that still read it; older ones are dropped if the same object wrote
 them. A new object continues with the table that it finds in the catalog.
+Dropping columns only changes the view.
 """
 
 from __future__ import annotations
@@ -73,11 +74,16 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        return self.spark.table(self.current).schema
+        return self.read().schema
 
     # -- whole-table changes ---------------------------------------------
-    def _point_view_at(self, version_table: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT * FROM {version_table}")
+    def _point_view_at(self, version_table: str, columns: str = "*") -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS SELECT {columns} FROM {version_table}")
+
+    def _store_as_shown(self) -> None:
+        """Write a version without dropped columns if the current one still has some."""
+        if self.schema.names != self.spark.table(self.current).columns:
+            self.replace(self.read())
 
     def create(self, schema: T.StructType | str) -> Table:
         """Create an empty table with ``schema`` (drops nothing that exists)."""
@@ -137,6 +143,7 @@ class Table:
 
     def append(self, df: DataFrame, by_position: bool = False, strict: bool = True) -> Table:
         """Append rows, cast to the table's schema; duplicates are kept."""
+        self._store_as_shown()
         self.conform(df, by_position, strict).write.insertInto(self.current)
         self.spark.catalog.refreshTable(self.current)
         return self
@@ -158,6 +165,7 @@ class Table:
 
     def add_columns(self, columns: Mapping[str, str]) -> Table:
         """ALTER TABLE ADD COLUMNS: new nullable columns at the end."""
+        self._store_as_shown()
         ddl = ", ".join(f"{_quote(c)} {t}" for c, t in columns.items())
         self.spark.sql(f"ALTER TABLE {self.current} ADD COLUMNS ({ddl})")
         self.spark.catalog.refreshTable(self.current)
@@ -165,5 +173,11 @@ class Table:
         return self
 
     def drop_columns(self, columns: Sequence[str]) -> Table:
-        """Remove columns; every row and every other value stays."""
-        return self.replace(self.read().drop(*columns))
+        """ALTER TABLE DROP COLUMNS: every row and every other value stays.
+
+        No row is written for it. The view leaves the columns out at once, the
+        table's files from the next change on.
+        """
+        kept = self.read().drop(*columns).columns
+        self._point_view_at(self.current, ", ".join(map(_quote, kept)))
+        return self

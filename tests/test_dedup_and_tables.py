@@ -106,6 +106,24 @@ def test_table_changes_in_place(spark):
     assert table.schema.simpleString() == "struct<id:bigint,name:string,n:int>"
 
 
+def test_dropping_columns_writes_no_rows(spark):
+    database = run_database(spark, "drop_columns_test")
+    rows = [(1, "a", 1), (1, "a", 1), (None, None, None), (2, "", 3)]
+    table = Table(spark, database, "t").create("id bigint, `a b` string, n int")
+    table.append(spark.createDataFrame(rows, "id bigint, `a b` string, n int"))
+    stored = table.current
+    table.drop_columns(["N", "missing"])
+    assert table.current == stored
+    assert table.schema.simpleString() == "struct<id:bigint,a b:string>"
+    assert Counter(tuple(r) for r in table.read().collect()) == Counter(r[:2] for r in rows)
+    # A dropped column's values do not come back with a new one of its name.
+    again = Table(spark, database, "t").add_columns({"n": "string"})
+    assert Counter(tuple(r) for r in again.read().collect()) == Counter((*r[:2], None) for r in rows)
+    again.drop_columns(["id"]).append(spark.createDataFrame([("x", "y")], "a string, b string"), by_position=True)
+    assert Counter(tuple(r) for r in again.read().collect()) == Counter([*((r[1], None) for r in rows), ("x", "y")])
+    assert again.drop_columns(["n"]).delete("`a b` = 'a'").schema.names == spark.table(again.current).columns == ["a b"]
+
+
 def test_failed_replace_leaves_previous_version(spark):
     table = Table(spark, run_database(spark, "table_fail"), "t").create("id bigint")
     table.append(spark.createDataFrame([(1,)], "id bigint"))

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from scrubline.operators.dedup import distinct_by_task, pick_per_key
+
 
 def join_as_of(events: DataFrame, day: str, versions: DataFrame, key: str, since: str, later: Sequence[Column | str] = ()) -> DataFrame:
-    """``events`` with the struct ``version``: the last row of ``versions`` whose ``since`` is on or before ``day``.
+    """Each distinct row of ``events`` with the struct ``version``: the last of ``versions`` whose ``since`` is on or before ``day``.
 
     Both tables have ``key``. ``since`` is a timestamp; versions without one never
     count. Among equal times the greatest ``later`` wins. version is null where the
@@ -20,12 +22,12 @@ def join_as_of(events: DataFrame, day: str, versions: DataFrame, key: str, since
     get the same, so both sides are reduced to that before they are put in order: a
     key with a third of all events has no more rows there than days.
     """
-    row = F.struct(F.col(since).alias("_since"), *[F.col(c) if isinstance(c, str) else c for c in later], F.struct(*versions.columns).alias("_row"))
-    valid = versions.where(F.col(key).isNotNull() & F.col(since).isNotNull())
-    changes = valid.groupBy(key, F.to_date(since).alias("_day")).agg(F.max(row)["_row"].alias("version"))
+    valid = versions.where(F.col(key).isNotNull() & F.col(since).isNotNull()).withColumn("_day", F.to_date(since))
+    last = pick_per_key(valid, [key, "_day"], [since, *later], largest=True)
+    changes = last.select(key, "_day", F.struct(*versions.columns).alias("version"))
     asked = events.select(key, F.col(day).alias("_day")).dropna().distinct()
     both = changes.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
     # A change on the day itself comes first, since its null sorts before true.
     past = Window.partitionBy(key).orderBy("_day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
     known = both.withColumn("version", F.last("version", ignorenulls=True).over(past)).where("_asked")
-    return events.join(known.select(key, F.col("_day").alias(day), "version"), [key, day], "left")
+    return distinct_by_task(events, [key, day]).join(known.select(key, F.col("_day").alias(day), "version"), [key, day], "left")

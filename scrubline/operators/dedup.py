@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scrubline.functions import packing
 from scrubline.functions.columns import ColumnOrName, col
@@ -23,6 +24,18 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df.select(*columns) if columns else df).distinct()
 
 
+def distinct_by_task(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row once, with rows that agree in ``keys`` in one task and next to each other.
+
+    For joins on ``keys`` and for writers of files by them: copies are found in the
+    one shuffle that these need. They are found by sorting, as a distinct at this
+    place would hold a task's rows twice. Copies are shuffled too, so there should
+    not be many of one row.
+    """
+    copies = Window.partitionBy(*keys, *[c for c in df.columns if c not in keys]).orderBy(*keys)
+    return df.repartition(*keys).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 def pick_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], largest: bool = False
 ) -> DataFrame:

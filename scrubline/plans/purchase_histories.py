@@ -35,7 +35,7 @@ def with_address_of_the_day(rows: DataFrame, customers: DataFrame, updates: Data
     two with the same time, an update beats the account row and a later batch an
     earlier one; within a batch their content decides.
     """
-    lines = rows.select("load_id", "line_no", "customer_id", "purchase_date").distinct()
+    lines = rows.select("load_id", "line_no", "customer_id", "purchase_date")
     time = parse.parse_datetime_text("datetime_updated").alias("valid_from")
     versions = customers.select("customer_id", time, *ADDRESS, F.lit(None).cast("bigint").alias("batch_id")).unionByName(
         updates.select("customer_id", time, *ADDRESS, "batch_id")

@@ -19,13 +19,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from scrubline.functions import recode, text
 from scrubline.operators import cleaning
+from scrubline.operators.dedup import distinct_by_task
 
 CLEANED_SCHEMA = (
     "load_id bigint, line_no int, customer_id bigint, first_name string, last_name string, age int, "
@@ -66,20 +66,18 @@ def _existing(spark: SparkSession, folders: list[str]) -> list[str]:
     return [folder for folder, path in zip(folders, paths) if path.getFileSystem(settings).exists(path)]
 
 
-def _by_file(lines: DataFrame) -> DataFrame:
-    """``lines`` shuffled so that those of one target file meet in one task."""
-    return lines.withColumn("_file", F.floor(F.col("line_no") / LINES_PER_FILE)).repartition("load_id", "_file")
+def _file() -> Column:
+    """Number of the target file, within its load, that a line belongs to."""
+    return F.floor(F.col("line_no") / LINES_PER_FILE)
 
 
 def lines_once(batch: DataFrame) -> DataFrame:
     """Every line of the batch once, each load's lines in as few tasks as its files.
 
     Copies of a line are identical and belong to the same file, so they meet in the
-    one shuffle that the files need. They are found by sorting: a distinct at this
-    place would hold a task's rows twice.
+    one shuffle that the files need.
     """
-    copies = Window.partitionBy("load_id", "_file", *COLUMNS[1:]).orderBy("load_id")
-    return _by_file(batch).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").select(*COLUMNS)
+    return distinct_by_task(batch.withColumn("_file", _file()), ["load_id", "_file"]).select(*COLUMNS)
 
 
 def append_new_lines(target: str):
@@ -101,7 +99,7 @@ def append_new_lines(target: str):
             if folders:
                 loaded = spark.read.schema(CLEANED_SCHEMA).option("basePath", target).parquet(*folders)
                 # The join deals the lines anew.
-                new = _by_file(lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti"))
+                new = lines.join(loaded.select(*LINE_KEY), LINE_KEY, "left_anti").repartition("load_id", _file())
             new.select(*COLUMNS).write.mode("append").partitionBy("load_id").parquet(target)
         finally:
             lines.unpersist()

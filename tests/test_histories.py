@@ -10,7 +10,7 @@ import pytest
 
 from scrubline.functions.urls import resolve
 from scrubline.operators.tables import Table
-from scrubline.plans import customers, exchanges, pages, purchase_totals
+from scrubline.plans import customers, exchanges, pages, purchase_histories, purchase_totals
 from scrubline.session import run_database
 from scrubline.sources.tables import purchase_rows
 from tests.rows import assert_same_rows
@@ -66,6 +66,22 @@ def test_change_log_follows_each_customer(spark, data_dir, scale):
     assert_same_rows([tuple(r) for r in customers.customer_change_log(spark, folder).collect()], expected)
 
 
+def test_lines_are_shuffled_only_for_their_addresses(spark):
+    # Customers and addresses are made up for the test.
+    day = lambda d: dt.date(2024, 1, d)
+    lines = [(1, 1, 7, day(5)), (1, 2, 7, day(9)), (1, 3, 7, day(1)), (1, 4, None, day(9)), (1, 5, 7, None), (1, 6, 8, day(9)), (1, 7, None, None)]
+    rows = spark.createDataFrame(lines + lines[:5] + lines, "load_id bigint, line_no int, customer_id bigint, purchase_date date")
+    columns = "customer_id bigint, datetime_updated string, zipcode string, city string, state_code string"
+    accounts = spark.createDataFrame([(7, "2024-01-05 08:00:00", "1", "A", "CA"), (8, "soon", "2", "B", "NY")], columns)
+    changes = [(7, "2024-01-05 08:00:00", "3", None, "CA", 1), (7, "2024-01-05 08:00:00", "3", "C", None, 1), (7, "2024-01-09 23:00:00", None, "D", "TX", 2), (7, None, "4", "E", "TX", 3)]
+    found = purchase_histories.with_address_of_the_day(rows, accounts, spark.createDataFrame(changes, columns + ", batch_id bigint"))
+    address = {1: (dt.datetime(2024, 1, 5, 8), "3", "C", None), 2: (dt.datetime(2024, 1, 9, 23), None, "D", "TX")}
+    assert Counter(tuple(r) for r in found.collect()) == Counter((*line, *address.get(line[1], (None,) * 4)) for line in lines)
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")
+    shuffles = [step for step in (plan[2] or plan[0]).splitlines() if "Exchange" in step]
+    assert len(shuffles) == 5 and not any("line_no" in step for step in shuffles)
+
+
 def test_field_profile_counts_every_record(spark):
     day = dt.datetime(2025, 1, 1)
     # Made-up responses: a repeated field, elements that are no records, a truncated body and a failed call.
